@@ -109,3 +109,21 @@ def period_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.predicted_vs_actual(read_table(spark, data_dir, "price_sheets"), period_actuals(spark, data_dir))
+
+
+def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error metrics per product of a stand-in forecast: the target a week earlier.
+
+    It measures what a naive weekly forecaster scores, a floor any demand
+    model should beat, over the four weeks before the last complete target.
+    """
+    from pricecraft.operators.metrics import forecast_metrics
+
+    lagged = features.weekly_lags(_targets(spark, data_dir))
+    rows = lagged.where(
+        (F.col("ds") >= F.lit("2024-06-24").cast("date"))
+        & (F.col("ds") <= F.lit("2024-07-21").cast("date"))
+        & F.col("target_3").isNotNull()
+        & F.col("target_3_lag7").isNotNull()
+    ).select("sku", "ds", F.col("target_3").alias("actual"), F.col("target_3_lag7").alias("forecast"))
+    return forecast_metrics(rows).select("sku", "n", "smape", "mda", "mae")
