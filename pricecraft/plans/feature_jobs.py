@@ -127,3 +127,33 @@ def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         & F.col("target_3_lag7").isNotNull()
     ).select("sku", "ds", F.col("target_3").alias("actual"), F.col("target_3_lag7").alias("forecast"))
     return forecast_metrics(rows).select("sku", "n", "smape", "mda", "mae")
+
+
+def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full dense daily feature table of the pilot credit series.
+
+    One window chain over the series adds targets, lagged means, peaks,
+    leads, weekly lags, deviation and lifecycle stage; calendar, promotion
+    and holiday columns come from broadcast calendars; tender sums and the
+    weekly decomposition are joined on (sku, ds).
+    """
+    lines = common.lines(spark, data_dir, ["pilot"], ["ds", "sku", "cohort", "credit_units", "cash_units", "credit_price"])
+    base = features.forward_targets(_series_from(lines))
+    table = features.lagged_rolling_means(base)
+    table = features.rolling_peak(table)
+    table = features.price_leads(table)
+    table = features.weekly_lags(table)
+    table = features.rolling_sales_std(table)
+    table = features.lifecycle_stage(features.change_from_first(table).withColumnRenamed("change", "index_change"))
+    table = table.withColumnRenamed("change", "units_change")
+    table = calendars.with_calendar(table, read_table(spark, data_dir, "promotions"))
+    table = calendars.with_holiday_flags(table, read_table(spark, data_dir, "holidays"))
+    tenders = features.lagged_tender_sums(pilot_tender_series(lines)).drop("credit", "cash")
+    decomposed = features.seasonal_decompose(base).drop("y")
+    return table.join(tenders, ["sku", "ds"], "left").join(decomposed, ["sku", "ds"], "left")
+
+
+def _series_from(lines: DataFrame) -> DataFrame:
+    from pricecraft.operators.series import pilot_credit_series as build
+
+    return build(lines)

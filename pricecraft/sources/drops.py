@@ -65,3 +65,17 @@ def append_increment(spark: SparkSession, master_path: str, new_lines: DataFrame
     merged.write.mode("overwrite").parquet(staging_path)
     write_partitioned(spark.read.parquet(staging_path).select(*columns), master_path, ["ds"], sort_by=list(LINE_KEY))
     return added
+
+
+def append_drops(
+    spark: SparkSession, master_path: str, drops: DataFrame, cutoff: dt.date, staging_root: str
+) -> tuple[int, int]:
+    """Append the usable drop lines dated on or after ``cutoff`` to the master.
+
+    Returns (lines added, late lines left out because they are dated before
+    the cutoff).  Running it again with the same drops adds nothing.
+    """
+    new, late = increment_lines(drops, cutoff)
+    late_count = late.select(*LINE_KEY).count()
+    added = append_increment(spark, master_path, new, staging_root)
+    return added, late_count
