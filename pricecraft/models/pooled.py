@@ -72,30 +72,63 @@ def _label(df: DataFrame, target: str, p: Preset) -> DataFrame:
     y = F.col(target).cast("double")
     if p.clamp_target:
         y = F.greatest(y, F.lit(0.0))
+    y = y / F.col("_level")
     if p.log_target:
         y = F.log1p(y)
     return df.withColumn("_label", y)
 
 
-def fit(train: DataFrame, name: str, target: str = "target_4", inputs=MODEL_INPUTS, checkpoint: bool = True):
-    """Fit a preset on training rows; returns the fitted MLlib model."""
+def series_levels(train: DataFrame, target: str) -> DataFrame:
+    """Each product's mean target over its training rows (at least 1 unit).
+
+    The pooled model learns demand relative to this level, so one model can
+    serve products that sell 1 or 100 units a day; the level uses training
+    rows only, so it carries nothing from the scored days.
+    """
+    return train.groupBy("sku").agg(F.greatest(F.avg(F.col(target).cast("double")), F.lit(1.0)).alias("_level"))
+
+
+class FittedDemandModel:
+    """A fitted pooled model together with the product levels it scales by."""
+
+    def __init__(self, model, levels: DataFrame, name: str, inputs=MODEL_INPUTS):
+        self.model, self.levels, self.name, self.inputs = model, levels, name, tuple(inputs)
+
+    def _with_level(self, rows: DataFrame) -> DataFrame:
+        out = rows.join(self.levels, "sku", "left")
+        return out.withColumn("_level", F.coalesce(F.col("_level"), F.lit(1.0)))
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Score rows; adds ``predicted`` on the demand scale (log models mapped back)."""
+        p = preset(self.name)
+        scored = self.model.transform(assembler(self.inputs).transform(self._with_level(rows)))
+        pred = F.col("prediction")
+        if p.log_target:
+            pred = F.expm1(pred)
+        return scored.withColumn("predicted", pred * F.col("_level")).drop("features", "prediction", "_level")
+
+    @property
+    def featureImportances(self):
+        return self.model.featureImportances
+
+
+def fit(train: DataFrame, name: str, target: str = "target_4", inputs=MODEL_INPUTS, checkpoint: bool = True) -> FittedDemandModel:
+    """Fit a preset on training rows (a pooled model over all products)."""
     p = preset(name)
-    rows = assembler(inputs).transform(_label(train, target, p))
+    levels = series_levels(train, target)
+    if checkpoint:
+        levels = levels.checkpoint(eager=True)
+    rows = train.join(levels, "sku")
+    rows = assembler(inputs).transform(_label(rows, target, p))
     cols = ["features", "_label"] + (["weight"] if p.weighted else [])
     rows = rows.select(*cols)
     if checkpoint:
         rows = rows.checkpoint(eager=True)
-    return _estimator(p, "_label").fit(rows)
+    return FittedDemandModel(_estimator(p, "_label").fit(rows), levels, name, inputs)
 
 
-def predict(model, rows: DataFrame, name: str, inputs=MODEL_INPUTS) -> DataFrame:
-    """Score rows; adds ``predicted`` on the demand scale (log models mapped back)."""
-    p = preset(name)
-    scored = model.transform(assembler(inputs).transform(rows))
-    pred = F.col("prediction")
-    if p.log_target:
-        pred = F.expm1(pred)
-    return scored.withColumn("predicted", pred).drop("features", "prediction")
+def predict(model: FittedDemandModel, rows: DataFrame, name: str | None = None, inputs=MODEL_INPUTS) -> DataFrame:
+    return model.predict(rows)
 
 
 def feature_importances(model, inputs=MODEL_INPUTS) -> list[tuple[str, float]]:

@@ -281,7 +281,7 @@ def curve_bands(spark: SparkSession, data_dir: str, decision: dt.date = DECISION
     f = frame(spark, data_dir, decision)
     train = training_rows(f.where(F.col("ds") < F.lit(decision - dt.timedelta(days=1))), before=decision)
     scored = uncertainty_scores(train, _scenarios(spark, data_dir, f))
-    mid = F.col("mean")
+    mid = F.greatest(F.col("mean"), F.lit(0.0))
     lo = F.greatest(mid - z * F.col("sigma"), F.lit(0.0))
     hi = mid + z * F.col("sigma")
     price = F.col("credit_price")
