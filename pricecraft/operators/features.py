@@ -212,3 +212,27 @@ def recency_weights(series: DataFrame, power: float = 0.95) -> DataFrame:
 def change_from_first(series: DataFrame) -> DataFrame:
     """change = credit_index - 1000: the move from the first price, in index points."""
     return series.withColumn("change", F.col("credit_index") - F.lit(INDEX_BASE))
+
+
+def price_relations(daily: DataFrame) -> DataFrame:
+    """Relations between tenders and list price, as index points.
+
+    Needs ``credit_index``, ``cash_index`` and ``list_index`` (each price over
+    the series' first credit price, times 1000) and the raw ``credit_price``
+    and ``cash_price``.  Adds the discount ratio (credit - cash) / cash, the
+    gap list - offer, and for days 1-4 the credit minus cash index and the
+    credit over cash ratio.  A zero divisor gives null.
+    """
+    out = daily.withColumns(
+        {
+            "discount_ratio": safe_ratio(F.col("credit_price") - F.col("cash_price"), F.col("cash_price")),
+            "list_gap": F.col("list_index") - F.col("credit_index"),
+        }
+    )
+    rel = {}
+    for i in range(4):
+        credit = F.lead("credit_index", i).over(_w())
+        cash = F.lead("cash_index", i).over(_w())
+        rel[f"tender_diff_d{i + 1}"] = credit - cash
+        rel[f"tender_ratio_d{i + 1}"] = safe_ratio(credit, cash)
+    return out.withColumns(rel)

@@ -81,3 +81,14 @@ def pilot_tender_series(lines: DataFrame, end: dt.date = DECISION_DATE) -> DataF
     return series.select(
         "sku", "ds", F.coalesce("credit", F.lit(0)).alias("credit"), F.coalesce("cash", F.lit(0)).alias("cash")
     )
+
+
+def pilot_tender_prices(lines: DataFrame) -> DataFrame:
+    """Per pilot (sku, ds): modal cash offer over cash lines and modal credit
+    list price over credit lines."""
+    credit = F.col("credit_units").isNotNull() & (F.col("credit_units") != 0)
+    pilot = lines.where(F.col("cohort") == "pilot")
+    return pilot.groupBy("sku", "ds").agg(
+        mode_max(F.when(cash_line(), F.col("cash_price"))).alias("cash_price"),
+        mode_max(F.when(credit, F.col("credit_list"))).alias("credit_list"),
+    )

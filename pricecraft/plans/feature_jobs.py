@@ -137,8 +137,10 @@ def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     and holiday columns come from broadcast calendars; tender sums and the
     weekly decomposition are joined on (sku, ds).
     """
-    lines = common.lines(spark, data_dir, ["pilot"], ["ds", "sku", "cohort", "credit_units", "cash_units", "credit_price"])
+    cols = ["ds", "sku", "cohort", "credit_units", "cash_units", "credit_price", "cash_price", "credit_list"]
+    lines = common.lines(spark, data_dir, ["pilot"], cols)
     base = features.forward_targets(_series_from(lines))
+    base = _with_tender_prices(base, lines)
     table = features.lagged_rolling_means(base)
     table = features.rolling_peak(table)
     table = features.price_leads(table)
@@ -153,6 +155,19 @@ def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.join(tenders, ["sku", "ds"], "left").join(decomposed, ["sku", "ds"], "left")
 
 
+def _with_tender_prices(series: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add filled cash and list prices, their index forms and the price relations."""
+    from pricecraft.functions.frames import fill_forward_back, series_window
+    from pricecraft.operators.series import pilot_tender_prices
+
+    w = series_window("sku")
+    out = series.join(pilot_tender_prices(lines), ["sku", "ds"], "left")
+    out = out.withColumns({c: fill_forward_back(F.col(c), w) for c in ("cash_price", "credit_list")})
+    base = F.col("price") * 1000.0 / F.col("credit_index")
+    out = out.withColumns({"cash_index": F.col("cash_price") * 1000.0 / base, "list_index": F.col("credit_list") * 1000.0 / base})
+    return features.price_relations(out.withColumn("credit_price", F.col("price"))).drop("credit_price")
+
+
 def _series_from(lines: DataFrame) -> DataFrame:
     from pricecraft.operators.series import pilot_credit_series as build
 

@@ -139,3 +139,8 @@ def price_change_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def margin_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.margin_box_stats(comparison(spark, data_dir))
+
+
+def price_change_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed density of price changes and of gaps to control (50 points each)."""
+    return sheets.price_change_density(comparison(spark, data_dir))
