@@ -1,7 +1,7 @@
 """Pooled MLlib demand models: one model over all products.
 
-The reference fitted one small model per product in a serial loop.  Here a
-model learns across the catalogue in one distributed fit; predictions differ
+A model learns across the catalogue in one distributed fit rather than one
+small fit per product in a loop; predictions differ
 from single-machine boosting libraries, so presets are named for what they
 are, not for a library.  Training frames are checkpointed into the shared
 checkpoint folder before iterative fits, so a lost executor re-reads rows

@@ -1,7 +1,7 @@
 """Daily marts: one row per product (and cohort) and sale day.
 
-The reference workflow looped over products and wrote three files per product;
-here each mart is one grouping over all lines.  Aggregates combine map-side
+Each mart is one grouping over all lines, not a loop over products with files
+in between.  Aggregates combine map-side
 (``mode`` included), so a product holding a large share of the lines is summed
 in pieces before the shuffle.  Fills and the price index run as windows over
 the *daily* rows, whose count per series is bounded by the calendar.
