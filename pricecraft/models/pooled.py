@@ -115,16 +115,15 @@ class FittedDemandModel:
 def fit(train: DataFrame, name: str, target: str = "target_4", inputs=MODEL_INPUTS, checkpoint: bool = True) -> FittedDemandModel:
     """Fit a preset on training rows (a pooled model over all products)."""
     p = preset(name)
-    levels = series_levels(train, target)
+    keep = ["sku", target, *inputs] + (["weight"] if p.weighted else [])
+    train = train.select(*keep)
     if checkpoint:
-        levels = levels.checkpoint(eager=True)
+        train = train.checkpoint(eager=True)
+    levels = series_levels(train, target)
     rows = train.join(levels, "sku")
     rows = assembler(inputs).transform(_label(rows, target, p))
     cols = ["features", "_label"] + (["weight"] if p.weighted else [])
-    rows = rows.select(*cols)
-    if checkpoint:
-        rows = rows.checkpoint(eager=True)
-    return FittedDemandModel(_estimator(p, "_label").fit(rows), levels, name, inputs)
+    return FittedDemandModel(_estimator(p, "_label").fit(rows.select(*cols)), levels, name, inputs)
 
 
 def predict(model: FittedDemandModel, rows: DataFrame, name: str | None = None, inputs=MODEL_INPUTS) -> DataFrame:

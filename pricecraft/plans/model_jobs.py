@@ -23,9 +23,12 @@ PRODUCTION_MODEL = "gbt_weighted"
 
 
 def frame(spark: SparkSession, data_dir: str, end: dt.date = DECISION_DATE) -> DataFrame:
+    """The model frame, checkpointed to the shared folder: every fit and score
+    of a job reads it back instead of recomputing the feature pipeline."""
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    return model_frame(common.pilot_lines(spark, data_dir), read_table(spark, data_dir, "promotions"), end)
+    f = model_frame(common.pilot_lines(spark, data_dir), read_table(spark, data_dir, "promotions"), end)
+    return f.checkpoint(eager=True)
 
 
 def _forecast(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -192,12 +195,13 @@ def backtest_cutoffs(end: dt.date, days: int = 30, calendar: DecisionDays = Deci
     return out
 
 
-def walk_forward(f: DataFrame, cutoffs: list[tuple[dt.date, int]], model: str = PRODUCTION_MODEL, workers: int = 3) -> DataFrame:
+def walk_forward(f: DataFrame, cutoffs: list[tuple[dt.date, int]], model: str = PRODUCTION_MODEL, workers: int = 8) -> DataFrame:
     """Refit on all history before each cutoff and predict the cutoff day.
 
-    Each refit is one distributed fit; a few run at once from driver threads.
+    Each refit is one distributed fit; they run at once from driver threads,
+    so one fit's small jobs fill the gaps of another.  ``f`` should be a
+    checkpointed frame.
     """
-    f = f.checkpoint(eager=True)
 
     def one(cutoff: dt.date, horizon: int) -> DataFrame:
         target = f"target_{horizon}"
