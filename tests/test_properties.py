@@ -104,3 +104,41 @@ def test_results_survive_repartitioning(spark, sf001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_approx_segments_stay_near_exact(spark):
+    from pricecraft.operators.price_list import decile_edges, with_segments
+
+    rng = random.Random(11)
+    rows = [(i, float(rng.randint(100, 100000))) for i in range(5000)]
+    prices = spark.createDataFrame(rows, "sku long, national_credit double")
+    exact = {r.sku: r.segment for r in with_segments(prices).collect()}
+    approx = with_segments(prices, approx_accuracy=10000).collect()
+    edges = decile_edges(prices).first().edges
+    aedges = decile_edges(prices, approx_accuracy=10000).first().edges
+    values = sorted(v for _, v in rows)
+    for e, a in zip(edges, aedges):
+        # rank error of an approximate edge is within 1% of the count
+        rank_e = sum(v < e for v in values)
+        rank_a = sum(v < a for v in values)
+        assert abs(rank_e - rank_a) <= 0.01 * len(values) + 1
+    by_price = sorted(((r.national_credit, r.segment) for r in approx))
+    assert all(1 <= s <= 10 for _, s in by_price)
+    assert all(a[1] <= b[1] for a, b in zip(by_price, by_price[1:]))
+    for r in approx:
+        if r.segment != exact[r.sku]:
+            lo, hi = sorted((edges[min(r.segment, exact[r.sku]) - 1], aedges[min(r.segment, exact[r.sku]) - 1]))
+            assert lo <= r.national_credit <= hi
+
+
+def test_backtest_writer(spark, sf0001):
+    import uuid
+
+    from pricecraft.plans import model_jobs, publish
+
+    f = model_jobs.frame(spark, sf0001)
+    preds = model_jobs.walk_forward(f, model_jobs.backtest_cutoffs(dt.date(2024, 7, 24))[:2], workers=2)
+    out = f"{spark.conf.get('spark.checkpoint.dir')}/test-{uuid.uuid4().hex[:8]}"
+    metrics = publish.write_backtest(preds, out)
+    assert spark.read.parquet(f"{out}/predictions").count() == preds.count()
+    assert set(metrics.columns) >= {"sku", "smape", "mda", "mae"}
