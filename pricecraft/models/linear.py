@@ -198,6 +198,9 @@ def fit_per_key(grams: DataFrame, key: str, method: str, inputs=MODEL_INPUTS, mi
             out.append({key: int(row[key]), "intercept": float(my - mx @ w), **dict(zip(names, map(float, w)))})
         return pd.DataFrame(out, columns=[key, "intercept", *names])
 
+    from pricecraft.session import ship_package
+
+    ship_package(grams.sparkSession)
     return grams.groupBy(key).applyInPandas(solve, schema=coefficient_schema(key, inputs))
 
 

@@ -166,4 +166,7 @@ def forecast_per_series(
     rows = train.select(*cols, F.col(target).cast("double").alias(target), F.lit("train").alias("_role")).unionByName(
         score.select(*cols, F.lit(None).cast("double").alias(target), F.lit("score").alias("_role"))
     )
+    from pricecraft.session import ship_package
+
+    ship_package(rows.sparkSession)
     return rows.groupBy("sku").applyInPandas(_series_model(kind, inputs, target, min_rows, period), schema=PREDICTION_SCHEMA)

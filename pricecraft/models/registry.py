@@ -80,6 +80,9 @@ def _user(name: str) -> Forecaster:
             pred = pd.Series(fn(tr.drop(columns="_role"), sc.drop(columns=["_role", "y"]))).to_numpy(dtype=float)
             return pd.DataFrame({"sku": sc["sku"].to_numpy(), "ds": sc["ds"].to_numpy(), "predicted": pred})
 
+        from pricecraft.session import ship_package
+
+        ship_package(rows.sparkSession)
         return rows.groupBy("sku").applyInPandas(per_product, schema=per_series.PREDICTION_SCHEMA)
 
     return run

@@ -62,32 +62,34 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors (once per context).
 
-    Jobs that run Python on executors (``applyInPandas``) need it.  The zip
-    is written under the shared checkpoint folder when that is a local path,
-    else to a fresh local temp folder; Spark then distributes it.
+    Jobs that run Python on executors (``applyInPandas``) need it.  The
+    package is zipped in memory and written through Hadoop's file system API
+    into the shared checkpoint folder, from where Spark distributes it.
     """
+    import io
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
     if getattr(sc, "_pricecraft_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    root = spark.conf.get("spark.checkpoint.dir", None) or ""
-    local_root = root[len("file:"):] if root.startswith("file:") else root
-    if local_root and "://" not in local_root:
-        folder = f"{local_root.rstrip('/')}/pricecraft/pyfiles-{uuid.uuid4().hex[:12]}"
-        os.makedirs(folder, exist_ok=True)
-    else:
-        folder = tempfile.mkdtemp(prefix="pricecraft-pyfiles-")
-    target = os.path.join(folder, "pricecraft.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        base = os.path.dirname(package_dir)
+    base = os.path.dirname(package_dir)
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.relpath(full, base))
+    target = f"{checkpoint_root(spark)}/pricecraft/pyfiles-{uuid.uuid4().hex[:12]}/pricecraft.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
     sc.addPyFile(target)
     sc._pricecraft_shipped = True
