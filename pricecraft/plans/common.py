@@ -36,9 +36,19 @@ def credit_lines(spark: SparkSession, data_dir: str, columns=SERIES_COLUMNS) ->
     return pilot_credit_lines(pilot_lines(spark, data_dir, columns))
 
 
-def national(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalized price list with segments, one row per SKU."""
-    return with_segments(normalize_price_list(read_table(spark, data_dir, "price_list")))
+def national(spark: SparkSession, data_dir: str, checkpoint: bool = False) -> DataFrame:
+    """Normalized price list with segments, one row per SKU.
+
+    With ``checkpoint`` it is computed once and stored in the shared
+    checkpoint folder, for jobs that use it in several places.
+    """
+    out = with_segments(normalize_price_list(read_table(spark, data_dir, "price_list")))
+    if checkpoint:
+        from pricecraft.session import ensure_checkpoint_dir
+
+        ensure_checkpoint_dir(spark)
+        out = out.checkpoint(eager=True)
+    return out
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

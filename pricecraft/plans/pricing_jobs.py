@@ -52,7 +52,7 @@ def margin_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _feasible(spark: SparkSession, data_dir: str, models=None):
     curves = _curves(spark, data_dir, models)
-    national = common.national(spark, data_dir)
+    national = common.national(spark, data_dir, checkpoint=True)
     summary = pricing.curve_summary(curves)
     tiers = pricing.margin_tiers(summary, national)
     return curves, national, summary, pricing.feasible_options(curves, tiers, national)
@@ -101,7 +101,7 @@ def unpriced_products(spark: SparkSession, data_dir: str, model: str = PRODUCTIO
 
 def recommend_prices_by_demand(spark: SparkSession, data_dir: str, models=DEMAND_MODELS) -> DataFrame:
     curves = _curves(spark, data_dir, list(models))
-    national = common.national(spark, data_dir)
+    national = common.national(spark, data_dir, checkpoint=True)
     choices = pricing.max_demand_choice(curves, national)
     return pricing.recommend_prices_by_demand(curves, choices, national, list(models))
 

@@ -94,3 +94,24 @@ def test_backtest_uses_only_earlier_rows(spark, sf0001):
     assert all(c.weekday() in (1, 4) for c, _ in cutoffs) and len(cutoffs) == 9
     out = model_jobs.walk_forward(f, cutoffs[:2], workers=2)
     assert set(r.cutoff for r in out.select("cutoff").distinct().collect()) <= {c for c, _ in cutoffs[:2]}
+
+
+def test_user_model_through_registry(spark, sf0001):
+    from pricecraft.models import registry
+
+    # a made-up per-product model for the test: the product's mean training target
+    registry.register_series_model("product_mean", lambda train, score: [train["y"].mean()] * len(score))
+    f = model_jobs.frame(spark, sf0001)
+    out = registry.forecast(training_rows(f), scoring_rows(f), "product_mean")
+    means = {r.sku: r.m for r in training_rows(f).groupBy("sku").agg(F.avg("target_4").alias("m")).collect()}
+    rows = out.collect()
+    assert rows and all(abs(r.predicted - means[r.sku]) < 1e-9 for r in rows)
+
+
+def test_unknown_model_is_an_error():
+    import pytest
+
+    from pricecraft.models import registry
+
+    with pytest.raises(KeyError):
+        registry.forecaster("no_such_model")
