@@ -236,3 +236,35 @@ def price_relations(daily: DataFrame) -> DataFrame:
         rel[f"tender_diff_d{i + 1}"] = credit - cash
         rel[f"tender_ratio_d{i + 1}"] = safe_ratio(credit, cash)
     return out.withColumns(rel)
+
+
+def with_seasonal_parts(targets: DataFrame, column: str = "target_3", period: int = 7, min_rows: int = 14) -> DataFrame:
+    """:func:`seasonal_decompose` computed in place over a whole series.
+
+    Valid when the rows where ``column`` is missing form the end of each
+    series (true of forward targets), so positions and frames over all rows
+    equal those over the rows that have the value.  Adds trend, seasonal,
+    residual, trend_lag5 and seasonal_lag5 without a join.
+    """
+    half = period // 2
+    y = F.col(column).cast("double")
+    whole = _w().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out = targets.withColumns(
+        {
+            "_phase": (F.row_number().over(_w()) - 1) % period,
+            "_n": F.count(y).over(whole),
+            "trend": full_frame(F.avg(y), y, _w(), -half, half),
+        }
+    )
+    ok = F.col("_n") >= min_rows
+    out = out.withColumn("trend", F.when(ok, F.col("trend")))
+    detrended = y - F.col("trend")
+    out = out.withColumns({f"_pm{k}": F.avg(F.when(F.col("_phase") == k, detrended)).over(whole) for k in range(period)})
+    centre = sum((F.col(f"_pm{k}") for k in range(period)), F.lit(0.0)) / period
+    own = F.lit(None).cast("double")
+    for k in range(period):
+        own = F.when(F.col("_phase") == k, F.col(f"_pm{k}")).otherwise(own)
+    out = out.withColumn("seasonal", F.when(ok & y.isNotNull(), own - centre))
+    out = out.withColumn("residual", y - F.col("trend") - F.col("seasonal"))
+    out = out.withColumns({"trend_lag5": F.lag("trend", 5).over(_w()), "seasonal_lag5": F.lag("seasonal", 5).over(_w())})
+    return out.drop("_phase", "_n", *[f"_pm{k}" for k in range(period)])

@@ -92,3 +92,47 @@ def pilot_tender_prices(lines: DataFrame) -> DataFrame:
         mode_max(F.when(cash_line(), F.col("cash_price"))).alias("cash_price"),
         mode_max(F.when(credit, F.col("credit_list"))).alias("credit_list"),
     )
+
+
+def pilot_wide_series(lines: DataFrame, end: dt.date = DECISION_DATE) -> DataFrame:
+    """The pilot credit series with both tenders, from one daily aggregate.
+
+    Columns: units (credit units, as in :func:`pilot_credit_series`), price,
+    credit_index, age, cash (cash units of lines without credit units),
+    cash_price and credit_list (modal, filled forward then back).
+    """
+    pilot = lines.where(F.col("cohort") == "pilot")
+    credit = F.col("credit_units").isNotNull() & (F.col("credit_units") != 0)
+    daily = pilot.groupBy("sku", "ds").agg(
+        F.sum(F.when(credit, F.col("credit_units"))).alias("units"),
+        mode_max(F.when(credit, F.col("credit_price"))).alias("price"),
+        F.sum(F.when(cash_line(), F.col("cash_units"))).alias("cash"),
+        mode_max(F.when(cash_line(), F.col("cash_price"))).alias("cash_price"),
+        mode_max(F.when(credit, F.col("credit_list"))).alias("credit_list"),
+        F.max(credit.cast("int")).alias("_credit_day"),
+    )
+    firsts = daily.where(F.col("_credit_day") == 1).groupBy("sku").agg(F.min("ds").alias("first_ds"))
+    series = dense_days(firsts, end).join(daily.drop("_credit_day"), ["sku", "ds"], "left")
+    w = series_window("sku")
+    series = series.withColumns(
+        {
+            "units": F.coalesce(F.col("units"), F.lit(0)),
+            "cash": F.coalesce(F.col("cash"), F.lit(0)),
+            **{c: fill_forward_back(F.col(c), w) for c in ("price", "cash_price", "credit_list")},
+        }
+    )
+    base = first_value(F.col("price"), w)
+    scale = safe_ratio(F.lit(INDEX_BASE), base)
+    return series.select(
+        "sku",
+        "ds",
+        "units",
+        "price",
+        (F.col("price") * scale).alias("credit_index"),
+        F.datediff("ds", first_value(F.col("ds"), w)).alias("age"),
+        "cash",
+        "cash_price",
+        "credit_list",
+        (F.col("cash_price") * scale).alias("cash_index"),
+        (F.col("credit_list") * scale).alias("list_index"),
+    )

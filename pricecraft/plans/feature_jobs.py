@@ -132,43 +132,26 @@ def backtest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full dense daily feature table of the pilot credit series.
 
-    One window chain over the series adds targets, lagged means, peaks,
-    leads, weekly lags, deviation and lifecycle stage; calendar, promotion
-    and holiday columns come from broadcast calendars; tender sums and the
-    weekly decomposition are joined on (sku, ds).
+    One daily aggregate of the pilot lines gives both tenders; one window
+    chain over the series (partitioned by product) adds targets, lagged
+    means, peaks, leads, weekly lags, deviation, lifecycle stage, tender
+    sums, price relations and the weekly decomposition; calendar, promotion
+    and holiday columns come from broadcast calendars.
     """
+    from pricecraft.operators.series import pilot_wide_series
+
     cols = ["ds", "sku", "cohort", "credit_units", "cash_units", "credit_price", "cash_price", "credit_list"]
     lines = common.lines(spark, data_dir, ["pilot"], cols)
-    base = features.forward_targets(_series_from(lines))
-    base = _with_tender_prices(base, lines)
-    table = features.lagged_rolling_means(base)
+    table = features.forward_targets(pilot_wide_series(lines))
+    table = features.price_relations(table.withColumn("credit_price", F.col("price"))).drop("credit_price")
+    table = features.lagged_rolling_means(table)
     table = features.rolling_peak(table)
     table = features.price_leads(table)
     table = features.weekly_lags(table)
     table = features.rolling_sales_std(table)
     table = features.lifecycle_stage(features.change_from_first(table).withColumnRenamed("change", "index_change"))
     table = table.withColumnRenamed("change", "units_change")
+    table = features.lagged_tender_sums(table.withColumn("credit", F.col("units"))).drop("credit")
+    table = features.with_seasonal_parts(table)
     table = calendars.with_calendar(table, read_table(spark, data_dir, "promotions"))
-    table = calendars.with_holiday_flags(table, read_table(spark, data_dir, "holidays"))
-    tenders = features.lagged_tender_sums(pilot_tender_series(lines)).drop("credit", "cash")
-    decomposed = features.seasonal_decompose(base).drop("y")
-    return table.join(tenders, ["sku", "ds"], "left").join(decomposed, ["sku", "ds"], "left")
-
-
-def _with_tender_prices(series: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add filled cash and list prices, their index forms and the price relations."""
-    from pricecraft.functions.frames import fill_forward_back, series_window
-    from pricecraft.operators.series import pilot_tender_prices
-
-    w = series_window("sku")
-    out = series.join(pilot_tender_prices(lines), ["sku", "ds"], "left")
-    out = out.withColumns({c: fill_forward_back(F.col(c), w) for c in ("cash_price", "credit_list")})
-    base = F.col("price") * 1000.0 / F.col("credit_index")
-    out = out.withColumns({"cash_index": F.col("cash_price") * 1000.0 / base, "list_index": F.col("credit_list") * 1000.0 / base})
-    return features.price_relations(out.withColumn("credit_price", F.col("price"))).drop("credit_price")
-
-
-def _series_from(lines: DataFrame) -> DataFrame:
-    from pricecraft.operators.series import pilot_credit_series as build
-
-    return build(lines)
+    return calendars.with_holiday_flags(table, read_table(spark, data_dir, "holidays"))

@@ -142,3 +142,26 @@ def test_backtest_writer(spark, sf0001):
     metrics = publish.write_backtest(preds, out)
     assert spark.read.parquet(f"{out}/predictions").count() == preds.count()
     assert set(metrics.columns) >= {"sku", "smape", "mda", "mae"}
+
+
+def test_inline_decomposition_equals_standalone(spark, sf001):
+    from pricecraft.operators import features
+    from pricecraft.plans import common
+
+    targets = features.forward_targets(common.series(spark, sf001))
+    alone = features.seasonal_decompose(targets).drop("y")
+    inline = features.with_seasonal_parts(targets).where(F.col("trend").isNotNull() | F.col("seasonal").isNotNull())
+    cols = ["sku", "ds", "trend", "seasonal", "residual", "trend_lag5", "seasonal_lag5"]
+    a = alone.where(F.col("seasonal").isNotNull()).select(*cols).toPandas().sort_values(["sku", "ds"]).reset_index(drop=True)
+    b = inline.where(F.col("seasonal").isNotNull()).select(*cols).toPandas().sort_values(["sku", "ds"]).reset_index(drop=True)
+    pd.testing.assert_frame_equal(a, b, check_exact=False, rtol=1e-9)
+
+
+def test_wide_series_agrees_with_credit_series(spark, sf001):
+    from pricecraft.operators.series import pilot_wide_series
+    from pricecraft.plans import common
+
+    cols = ["ds", "sku", "cohort", "credit_units", "cash_units", "credit_price", "cash_price", "credit_list"]
+    wide = pilot_wide_series(common.lines(spark, sf001, ["pilot"], cols)).select("sku", "ds", "units", "price", "credit_index", "age")
+    narrow = common.series(spark, sf001)
+    assert wide.exceptAll(narrow).count() == 0 and narrow.exceptAll(wide).count() == 0
