@@ -344,3 +344,14 @@ def decision_context(spark: SparkSession, data_dir: str, decision: dt.date = DEC
         (F.col("price") * F.col("units")).alias("revenue_today"),
         "competitor_price",
     )
+
+
+def walk_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product SMAPE, directional accuracy and MAE of the walk-forward backtest."""
+    from pricecraft.operators.metrics import forecast_metrics
+
+    preds = walk_forward_backtest(spark, data_dir)
+    rows = preds.where(F.col("actual").isNotNull()).select(
+        "sku", F.col("cutoff").alias("ds"), "actual", F.col("predicted").alias("forecast")
+    )
+    return forecast_metrics(rows).select("sku", "n", "smape", "mda", "mae")

@@ -78,3 +78,18 @@ def test_model_persists_and_predicts_the_same(spark, sf0001):
     assert _same(a, b)
     publish.write_predictions(a, f"{out}/predictions", "gbt_weighted", dt.date(2024, 7, 9))
     assert spark.read.parquet(f"{out}/predictions").count() == a.count()
+
+
+def test_pricing_run_end_to_end(spark, sf0001):
+    from pricecraft.plans.pipeline import run_pricing
+
+    out = _fresh(spark)
+    audit = run_pricing(spark, sf0001, out)
+    sheet = spark.read.parquet(f"{out}/sheets/price_sheet")
+    listed = common.national(spark, sf0001).count()
+    assert audit.count() == 1 and sheet.count() == listed
+    assert sheet.select("decision_date").distinct().count() == 1
+    assert sheet.where(F.col("price_source") == "optimized").count() > 0
+    # a second run replaces the same partitions with the same rows
+    run_pricing(spark, sf0001, out)
+    assert spark.read.parquet(f"{out}/sheets/price_sheet").count() == listed
