@@ -12,7 +12,7 @@ from pricecraft.config import DECISION_DATE, MODEL_INPUTS, TRAIN_BEFORE, Decisio
 from pricecraft.functions.frames import full_frame, series_window
 from pricecraft.functions.prices import ceil_non_negative, half_even
 from pricecraft.models import linear, pooled, registry
-from pricecraft.models.frame import model_frame, scoring_rows, split_frame, training_rows
+from pricecraft.models.frame import inputs_complete, model_frame, scoring_rows, split_frame, training_rows
 from pricecraft.operators.price_list import normalize_price_list, price_grid
 from pricecraft.operators.series import pilot_tender_series
 from pricecraft.plans import common
@@ -250,7 +250,7 @@ def price_scenarios_for(f: DataFrame, grid: DataFrame, decision: dt.date = DECIS
 
 def _scenarios(spark: SparkSession, data_dir: str, f: DataFrame) -> DataFrame:
     grid = price_grid(normalize_price_list(read_table(spark, data_dir, "price_list")))
-    return price_scenarios_for(f, grid)
+    return price_scenarios_for(f, grid).where(inputs_complete())
 
 
 def price_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:

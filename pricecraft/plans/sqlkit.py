@@ -113,5 +113,5 @@ national AS (
 CURVES_CTE = """
 curves AS (
   SELECT model_name, decision_date, CAST(sku_text AS BIGINT) AS sku, option, credit_price, cash_price, demand, revenue, cost
-  FROM curve_points WHERE regexp_full_match(sku_text, '[0-9]+') AND option < 100
+  FROM curve_points WHERE regexp_full_match(sku_text, '[0-9]+') AND option BETWEEN 0 AND 99
 )"""
