@@ -16,7 +16,7 @@ from pricecraft.models.frame import inputs_complete, model_frame, scoring_rows,
 from pricecraft.operators.price_list import normalize_price_list, price_grid
 from pricecraft.operators.series import pilot_tender_series
 from pricecraft.plans import common
-from pricecraft.session import ensure_checkpoint_dir, ship_package
+from pricecraft.session import ensure_checkpoint_dir, ship_package, task_slots
 from pricecraft.sources.tables import read_table
 
 PRODUCTION_MODEL = "gbt_weighted"
@@ -24,11 +24,17 @@ PRODUCTION_MODEL = "gbt_weighted"
 
 def frame(spark: SparkSession, data_dir: str, end: dt.date = DECISION_DATE) -> DataFrame:
     """The model frame, checkpointed to the shared folder: every fit and score
-    of a job reads it back instead of recomputing the feature pipeline."""
+    of a job reads it back instead of recomputing the feature pipeline.
+
+    It is hash-partitioned by product over every task slot: each product's
+    rows (one per day) stay together for the per-product steps (levels,
+    windows, per-series fits) without another shuffle, and the pooled fits
+    use every core.
+    """
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     f = model_frame(common.pilot_lines(spark, data_dir), read_table(spark, data_dir, "promotions"), end)
-    return f.checkpoint(eager=True)
+    return f.repartition(task_slots(spark), "sku").checkpoint(eager=True)
 
 
 def _forecast(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,7 +125,7 @@ def _with_cash_target(spark: SparkSession, data_dir: str, f: DataFrame) -> DataF
     tenders = pilot_tender_series(common.lines(spark, data_dir, ["pilot"], cols))
     cash = F.col("cash")
     cash_t = tenders.select("sku", "ds", full_frame(F.sum(cash), cash, series_window("sku"), 0, 3).alias("cash_target"))
-    return f.join(cash_t, ["sku", "ds"], "left")
+    return f.join(cash_t, ["sku", "ds"], "left").repartition(task_slots(spark), "sku")
 
 
 def forecast_multi_output(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,17 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str | None = None) -> st
     return root
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Tasks the cluster runs at once (at least the shuffle partition count).
+
+    Iterative fits (MLlib trees, GLMs) run one task per input partition in
+    every pass, so their input is spread over this many partitions; a small
+    frame left in one partition by adaptive coalescing would fit on one core.
+    """
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of one job."""
     return f"{checkpoint_root(spark)}/pricecraft/{purpose}-{uuid.uuid4().hex[:12]}"
