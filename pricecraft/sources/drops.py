@@ -1,6 +1,7 @@
 """Sales drops: read with a declared schema, quarantine, write the sales master.
 
-A drop folder holds Parquet files of raw sale lines, one per feed and week.
+A drop folder holds files of raw sale lines, one per feed and week: Parquet,
+or the feeds' own workbooks (``read_drop_workbooks``).
 The master is partitioned by sale day and written with dynamic partition
 overwrite, so rerunning over the same drops rewrites the same partitions with
 the same rows.
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pricecraft.operators.lines import LINE_KEY, master_rows, quarantined_lines, usable_lines
 from pricecraft.sources import schemas
 from pricecraft.sources.sinks import write_partitioned, write_table
+from pricecraft.sources.workbooks import read_workbooks
 
 
 def read_drops(spark: SparkSession, path: str) -> DataFrame:
@@ -23,6 +25,17 @@ def read_drops(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.POS_RECORDS).parquet(path)
 
 
+def read_drop_workbooks(spark: SparkSession, folder: str, header_row: int = 3, headers: dict[str, str] | None = None) -> DataFrame:
+    """Raw drop lines from a folder of weekly workbooks, as exported by the feeds.
+
+    The first sheet of each file is read; its headers sit on sheet row
+    ``header_row + 1`` (the fourth row by default, under three title rows) and
+    ``line_no`` is the sheet row of each line.  Day cells typed as dates
+    become ``YYYY-MM-DD HH:MM:SS`` text, which the line parser reads.
+    """
+    return read_workbooks(spark, folder, schemas.POS_RECORDS, header_row=header_row, headers=headers, date_columns=("day_text",))
+
+
 def ingest_drops(raw: DataFrame, master_path: str, quarantine_path: str) -> None:
     """Write usable lines to the master (by ds) and unusable ones to quarantine."""
     write_partitioned(master_rows(raw), master_path, ["ds"], sort_by=list(LINE_KEY))
