@@ -19,9 +19,9 @@ LINE_MEASURES = ("credit_units", "cash_units", "credit_amount", "cash_amount")
 FILLED_PRICES = ("credit_price", "cash_price")
 
 
-def day_bounds(lines: DataFrame) -> tuple[F.Column, F.Column]:
-    """First and last sale day of the lines, as scalar subqueries."""
-    bounds = lines.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"))
+def day_bounds(cells: DataFrame) -> tuple[F.Column, F.Column]:
+    """First and last sale day of the rows, as scalar subqueries."""
+    bounds = cells.agg(F.min("ds").alias("lo"), F.max("ds").alias("hi"))
     return bounds.select("lo").scalar(), bounds.select("hi").scalar()
 
 
@@ -63,13 +63,16 @@ def dense_panel(lines: DataFrame, products: DataFrame, cohorts: Sequence[str] |
     keyed by sku alone).  ``keep_unsold`` adds one row per catalogue product
     that has no line, with null day, cohort and measures.
     """
-    lo, hi = day_bounds(lines)
     series = ["sku", "cohort"] if cohorts else ["sku"]
-    skus = lines.select("sku").distinct()
+    # Cells holding a line, one row each (bounded by products x cohorts x days),
+    # stored once: the day range, the product list and the empty cells all come
+    # from it, so the lines themselves are read only here and for the panel rows.
+    occupied = lines.select(*series, "ds").distinct().checkpoint(eager=True)
+    lo, hi = day_bounds(occupied)
+    skus = occupied.select("sku").distinct()
     grid = skus.select("sku", F.explode(F.sequence(lo, hi)).alias("ds"))
     if cohorts:
         grid = grid.select("sku", F.explode(F.array(*[F.lit(c) for c in cohorts])).alias("cohort"), "ds")
-    occupied = lines.select(*series, "ds").distinct()
     empty = grid.join(occupied, [*series, "ds"], "left_anti")
     keep = [*series, "ds", "file_name", "line_no", *LINE_MEASURES, *FILLED_PRICES]
     empty_rows = empty.select(

@@ -1,16 +1,18 @@
 """Dense daily pilot credit series: the base of every demand feature.
 
 A series starts on a product's first pilot credit sale and runs, one row per
-calendar day, to the decision day.  Days are generated per product with
-``explode(sequence(first_day, decision_day))`` so the row count is bounded by
-the calendar, whatever the number of sale lines behind a product.
+calendar day, to the decision day.  The lines are aggregated to one row per
+product and day once; each daily row is then spread with
+``posexplode(sequence(day, next_day - 1))`` over the days up to the next
+row, so the row count is bounded by the calendar, whatever the number of
+sale lines behind a product.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecraft.config import DECISION_DATE, INDEX_BASE
@@ -36,6 +38,30 @@ def dense_days(first_days: DataFrame, end: dt.date) -> DataFrame:
     )
 
 
+def spread_daily(daily: DataFrame, end: dt.date, start: Column | None = None) -> DataFrame:
+    """Daily rows (one per sku and day) on every calendar day from each
+    product's first row to ``end``; days without a row carry nulls.
+
+    Each row covers its own day and the days up to the product's next row (or
+    ``end``), so the grid comes from the rows themselves in one pass, without
+    a second aggregate of the lines and a join back.  The window runs over a
+    product's daily rows, bounded by the calendar.  ``start``, if given, is a
+    per-row condition: rows before the first row meeting it are left out.
+    Rows after ``end`` are left out.
+    """
+    values = [c for c in daily.columns if c not in SERIES_KEY]
+    rows = daily.where(F.col("ds") <= F.lit(end))
+    by_sku = Window.partitionBy("sku")
+    if start is not None:
+        first = F.min(F.when(start, F.col("ds"))).over(by_sku)
+        rows = rows.withColumn("_first", first).where(F.col("ds") >= F.col("_first")).drop("_first")
+    following = F.lead("ds").over(by_sku.orderBy("ds"))
+    rows = rows.withColumn("_stop", F.coalesce(F.date_sub(following, 1), F.lit(end)))
+    spread = rows.select("sku", *values, F.posexplode(F.sequence(F.col("ds"), F.col("_stop"))).alias("_k", "_day"))
+    own_day = F.col("_k") == 0
+    return spread.select("sku", F.col("_day").alias("ds"), *[F.when(own_day, F.col(c)).alias(c) for c in values])
+
+
 def pilot_credit_series(lines: DataFrame, end: dt.date = DECISION_DATE) -> DataFrame:
     """``sku, ds, units, price, credit_index, age`` for every series day.
 
@@ -47,8 +73,7 @@ def pilot_credit_series(lines: DataFrame, end: dt.date = DECISION_DATE) -> DataF
     daily = credit.groupBy("sku", "ds").agg(
         F.sum("credit_units").alias("units"), mode_max(F.col("credit_price")).alias("price")
     )
-    firsts = daily.groupBy("sku").agg(F.min("ds").alias("first_ds"))
-    series = dense_days(firsts, end).join(daily, ["sku", "ds"], "left")
+    series = spread_daily(daily, end)
     w = series_window("sku")
     series = series.withColumns(
         {"units": F.coalesce(F.col("units"), F.lit(0)), "price": fill_forward_back(F.col("price"), w)}
@@ -76,8 +101,7 @@ def pilot_tender_series(lines: DataFrame, end: dt.date = DECISION_DATE) -> DataF
         F.sum(F.when(cash_line(), F.col("cash_units"))).alias("cash"),
         F.max(is_credit.cast("int")).alias("_credit_day"),
     )
-    firsts = daily.where(F.col("_credit_day") == 1).groupBy("sku").agg(F.min("ds").alias("first_ds"))
-    series = dense_days(firsts, end).join(daily.drop("_credit_day"), ["sku", "ds"], "left")
+    series = spread_daily(daily, end, start=F.col("_credit_day") == 1).drop("_credit_day")
     return series.select(
         "sku", "ds", F.coalesce("credit", F.lit(0)).alias("credit"), F.coalesce("cash", F.lit(0)).alias("cash")
     )
@@ -111,8 +135,7 @@ def pilot_wide_series(lines: DataFrame, end: dt.date = DECISION_DATE) -> DataFra
         mode_max(F.when(credit, F.col("credit_list"))).alias("credit_list"),
         F.max(credit.cast("int")).alias("_credit_day"),
     )
-    firsts = daily.where(F.col("_credit_day") == 1).groupBy("sku").agg(F.min("ds").alias("first_ds"))
-    series = dense_days(firsts, end).join(daily.drop("_credit_day"), ["sku", "ds"], "left")
+    series = spread_daily(daily, end, start=F.col("_credit_day") == 1).drop("_credit_day")
     w = series_window("sku")
     series = series.withColumns(
         {
