@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecraft.config import DECISION_DATE
@@ -17,28 +17,37 @@ def resolve_requests(requests: DataFrame, products: DataFrame) -> DataFrame:
     model, else a brand; unknown ids give one row with level 'unknown'.
 
     An id matches a SKU when it is all digits and its number is a listed SKU.
-    Each level is an equi-join, so the lookups are hash or broadcast joins.
+    Ids and products meet in one equi-join on a lookup key: a numeric id is
+    keyed by its number (``#123``) and every id by its text (``=name``); each
+    product gives its SKU number, model and brand keys with the level's
+    priority.  The best level of each id is then kept by a window over that
+    id's matches (at most one brand's products).
     """
     ids = requests.select(F.trim("request_id").alias("request_id")).distinct()
-    numeric = ids.where(F.col("request_id").rlike("^[0-9]+$")).withColumn(
-        "sku", F.col("request_id").try_cast("long")
+    number = F.when(F.col("request_id").rlike("^[0-9]+$"), F.col("request_id").try_cast("long"))
+    id_keys = ids.select(
+        "request_id",
+        F.explode(
+            F.array_compact(F.array(F.concat(F.lit("#"), number.cast("string")), F.concat(F.lit("="), F.col("request_id"))))
+        ).alias("key"),
     )
-    by_sku = numeric.join(products.select("sku"), "sku").select("request_id", F.lit(1).alias("priority"), "sku")
-    by_model = ids.join(products.select(F.col("model").alias("request_id"), "sku"), "request_id").select(
-        "request_id", F.lit(2).alias("priority"), "sku"
-    )
-    by_brand = ids.join(products.select(F.col("brand").alias("request_id"), "sku"), "request_id").select(
-        "request_id", F.lit(3).alias("priority"), "sku"
-    )
-    matches = by_sku.unionByName(by_model).unionByName(by_brand)
-    best = matches.groupBy("request_id").agg(F.min("priority").alias("priority"))
-    chosen = matches.join(best, ["request_id", "priority"]).select(
-        "request_id", F.element_at(F.array(*[F.lit(x) for x in LEVEL_ORDER]), F.col("priority")).alias("level"), "sku"
-    )
-    unknown = ids.join(best, "request_id", "left_anti").select(
-        "request_id", F.lit("unknown").alias("level"), F.lit(None).cast("long").alias("sku")
-    )
-    return chosen.distinct().unionByName(unknown)
+    product_keys = products.select(
+        "sku",
+        F.explode(
+            F.array(
+                F.struct(F.concat(F.lit("#"), F.col("sku").cast("string")).alias("key"), F.lit(1).alias("priority")),
+                F.struct(F.concat(F.lit("="), F.col("model")).alias("key"), F.lit(2).alias("priority")),
+                F.struct(F.concat(F.lit("="), F.col("brand")).alias("key"), F.lit(3).alias("priority")),
+            )
+        ).alias("k"),
+    ).select("sku", "k.key", "k.priority")
+    matched = id_keys.join(product_keys, "key", "left")
+    best = F.min("priority").over(Window.partitionBy("request_id"))
+    kept = matched.withColumn("_best", best).where(F.col("priority").eqNullSafe(F.col("_best")))
+    level = F.lit("unknown")
+    for rank, name in reversed(list(enumerate(LEVEL_ORDER, start=1))):
+        level = F.when(F.col("priority") == rank, F.lit(name)).otherwise(level)
+    return kept.select("request_id", level.alias("level"), "sku").distinct()
 
 
 def rejected_requests(
