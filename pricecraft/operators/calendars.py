@@ -58,18 +58,14 @@ def holiday_flags(holidays: DataFrame) -> DataFrame:
     are combined; days absent from the result have all flags false.
     """
     days = holidays.where(F.col("is_holiday")).select("ds").distinct()
-    spreads = []
-    for name, (lo, hi) in HOLIDAY_WINDOWS.items():
-        # a holiday h falls in t+lo .. t+hi exactly when t is in h-hi .. h-lo
-        spreads.append(
-            days.select(
-                F.explode(F.sequence(F.date_sub("ds", hi), F.date_sub("ds", lo))).alias("ds"),
-                F.lit(name).alias("flag"),
-            )
-        )
-    marks = spreads[0]
-    for part in spreads[1:]:
-        marks = marks.unionByName(part)
+    windows = F.array(
+        *[F.struct(F.lit(name).alias("flag"), F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for name, (lo, hi) in HOLIDAY_WINDOWS.items()]
+    )
+    # a holiday h falls in t+lo .. t+hi exactly when t is in h-hi .. h-lo
+    marks = days.select("ds", F.explode(windows).alias("w")).select(
+        F.explode(F.sequence(F.date_sub("ds", F.col("w.hi")), F.date_sub("ds", F.col("w.lo")))).alias("ds"),
+        F.col("w.flag").alias("flag"),
+    )
     return marks.groupBy("ds").agg(
         *[F.max(F.col("flag") == F.lit(name)).alias(name) for name in HOLIDAY_WINDOWS]
     )
