@@ -53,7 +53,10 @@ def margin_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _feasible(spark: SparkSession, data_dir: str, models=None):
     curves = _curves(spark, data_dir, models)
     national = common.national(spark, data_dir, checkpoint=True)
-    summary = pricing.curve_summary(curves)
+    # one row per curve, bounded by the catalogue: stored once, it serves the
+    # tiers, the choices, the decision dates and the has-a-curve test without
+    # reading the curve points again
+    summary = pricing.curve_summary(curves).checkpoint(eager=True)
     tiers = pricing.margin_tiers(summary, national)
     return curves, national, summary, pricing.feasible_options(curves, tiers, national)
 
@@ -90,13 +93,13 @@ def price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_prices(spark: SparkSession, data_dir: str, model: str = PRODUCTION_MODEL) -> DataFrame:
     curves, national, summary, feasible = _feasible(spark, data_dir, [model])
     choices = pricing.max_revenue_choice(feasible, summary, national)
-    return pricing.recommend_prices(curves, choices, national, DEFAULT_RULES)
+    return pricing.recommend_prices(summary, choices, national, DEFAULT_RULES)
 
 
 def unpriced_products(spark: SparkSession, data_dir: str, model: str = PRODUCTION_MODEL) -> DataFrame:
     curves, national, summary, feasible = _feasible(spark, data_dir, [model])
     choices = pricing.max_revenue_choice(feasible, summary, national)
-    return pricing.unpriced_products(curves, choices, national)
+    return pricing.unpriced_products(summary, choices, national)
 
 
 def recommend_prices_by_demand(spark: SparkSession, data_dir: str, models=DEMAND_MODELS) -> DataFrame:
