@@ -1,41 +1,35 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding.
 
-A text is cut into words by the tokenizer's split pattern.  The bytes of a word are
-folded: as long as two neighbouring tokens can merge, the pair whose merge has the
-lowest rank, leftmost first, becomes one token.  Ranks come from a literal map,
-bucketed by a hash of the pair so that a lookup reads a handful of entries.  Decoding
-concatenates the binary pieces of the tokens.
+A text is cut into words by the tokenizer's split pattern.  The bytes of each distinct
+word are folded: as long as two neighbouring tokens can merge, the pair whose merge
+has the lowest rank, leftmost first, becomes one token.  Decoding concatenates the
+binary pieces of the tokens.
 
-Each distinct word needs folding only once, so the most frequent words of a sample are
-folded first and kept as a second literal map; every other word is folded in
-place by the same expression.  Results do not depend on the sample.
-
-Null texts are empty and have no tokens.  Folding one word takes time that grows
-with the square of its length.
+Every Python worker keeps the words it has folded, up to ``KNOWN_WORDS``; the memory is
+emptied when full, which costs time but changes no result.  Null texts are empty
+and have no tokens; rows are independent, so ties and repeated rows need no rule.
 """
 
 from __future__ import annotations
 
 import base64
-import json
+import heapq
 import os
-from functools import reduce
+from functools import cache
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecraft.llm.tables import corpus_table
 
 #: Words, numbers, other signs, each with one leading blank, and white space.
-SPLIT = (
-    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{IsWhite_Space}\p{L}\p{N}]+"
-    r"|\p{IsWhite_Space}+(?!\P{IsWhite_Space})|\p{IsWhite_Space}+"
-)
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Frequent words folded beforehand, and the documents they are looked for in.
-FREQUENT_WORDS = 100_000
-SAMPLE_DOCS = 10_000
-_SHIFT = 1 << 17
+KNOWN_WORDS = 1_000_000
+LONG_WORD = 200
+NO_MERGE = 1 << 40
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -44,133 +38,123 @@ def read_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _literal(value, kind: str) -> Column:
-    """A constant of any type; Spark folds the parsed JSON into one literal."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
+def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one word."""
+    if word in ranks:
+        return [ranks[word]]
+    if len(word) > LONG_WORD:
+        return _fold_long(word, ranks)
+    parts = [word[i : i + 1] for i in range(len(word))]
+    merges = [ranks.get(word[i : i + 2], NO_MERGE) for i in range(len(word) - 1)]
+    while merges:
+        best = min(merges)
+        if best == NO_MERGE:
+            break
+        at = merges.index(best)
+        parts[at] += parts.pop(at + 1)
+        del merges[at]
+        if at < len(merges):
+            merges[at] = ranks.get(parts[at] + parts[at + 1], NO_MERGE)
+        if at:
+            merges[at - 1] = ranks.get(parts[at - 1] + parts[at], NO_MERGE)
+    return [ranks[p] for p in parts]
+
+
+def _fold_long(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """The same for words of any length, in n log n steps.
+
+    Tokens are a linked list of byte positions and possible merges a heap.
+    """
+    n = len(word)
+    end = list(range(1, n + 1))  # end of the token that starts at a position
+    start = list(range(-1, n))  # start of the token before the one that starts at a position
+    heap = [(ranks[word[i : i + 2]], i, i + 2) for i in range(n - 1) if word[i : i + 2] in ranks]
+    heapq.heapify(heap)
+    while heap:
+        _, left, stop = heapq.heappop(heap)
+        middle = end[left]
+        if not 0 < middle < stop or end[middle] != stop:
+            continue  # one of the two tokens has merged since
+        end[left], end[middle] = stop, 0
+        if stop < n:
+            start[stop] = left
+            rank = ranks.get(word[left : end[stop]])
+            if rank is not None:
+                heapq.heappush(heap, (rank, left, end[stop]))
+        if left:
+            rank = ranks.get(word[start[left] : stop])
+            if rank is not None:
+                heapq.heappush(heap, (rank, start[left], stop))
+    ids, at = [], 0
+    while at < n:
+        ids.append(ranks[word[at : end[at]]])
+        at = end[at]
+    return ids
+
+
+class Coder:
+    """Encodes and decodes texts with one rank table."""
 
-def _let(value: Column, body) -> Column:
-    """``body(value)`` with the value computed once."""
-    return F.transform(F.array(value), body)[0]
+    def __init__(self, ranks: dict[bytes, int]):
+        import regex
 
+        self.ranks = ranks
+        self.pieces = {rank: token for token, rank in ranks.items()}
+        self.words = regex.compile(SPLIT).findall
+        self.known: dict[str, bytes] = {}
 
-class BytePairs:
-    """Column expressions for one rank table."""
+    def encode(self, text: str) -> bytes:
+        """Ids as little-endian unsigned 32-bit integers."""
+        known = self.known
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        words = self.words(text)
+        for word in set(words).difference(known):
+            known[word] = np.array(fold_merges(word.encode(), self.ranks), "<u4").tobytes()
+        return b"".join(map(known.__getitem__, words))
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.buckets = 1 << max(8, len(ranks).bit_length() + 1)
-        pairs: list[dict[int, int]] = [{} for _ in range(self.buckets)]
-        for token, rank in ranks.items():
-            for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-                if left is not None and right is not None:
-                    pairs[(left * 31 + right) % self.buckets][left * _SHIFT + right] = rank
-        pieces = [""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
-            pieces[rank] = token.hex()
-        self.merges = _literal(pairs, "array<map<string,int>>").cast("array<map<bigint,int>>")
-        self.pieces = _literal(pieces, "array<string>")
-        self.bytes = _literal({f"{b:02X}": ranks[bytes([b])] for b in range(256) if bytes([b]) in ranks}, "map<string,int>")
-
-    def merged(self, left: Column, right: Column) -> Column:
-        """Id of the token two neighbours merge into, or null."""
-        bucket = (left * 31 + right) % self.buckets
-        return self.merges[bucket][left.cast("long") * _SHIFT + right]
-
-    def fold(self, word: Column) -> Column:
-        """Token ids of one word."""
-        raw = F.hex(F.encode(word, "UTF-8"))
-        size = F.octet_length(word)
-        start = F.transform(F.sequence(F.lit(0), size - 1), lambda i: self.bytes[F.substring(raw, i * 2 + 1, F.lit(2))])
-
-        def step(state: Column, _: Column) -> Column:
-            ids = state["ids"]
-            ranks = F.transform(
-                F.slice(ids, 1, F.size(ids) - 1), lambda left, i: self.merged(left, F.get(ids, i + 1))
-            )
-
-            def replace(ranks: Column) -> Column:
-                best = F.array_min(ranks)
-                at = F.array_position(ranks, best).cast("int")
-                joined = F.concat(F.slice(ids, 1, at - 1), F.array(best), F.slice(ids, at + 2, F.size(ids)))
-                return F.when(best.isNull(), F.struct(ids.alias("ids"), F.lit(True).alias("done"))).otherwise(
-                    F.struct(joined.alias("ids"), (F.size(ids) == 2).alias("done"))
-                )
-
-            return F.when(state["done"], state).otherwise(_let(ranks, replace))
-
-        begin = F.struct(start.alias("ids"), (size == 1).alias("done"))
-        return F.aggregate(F.sequence(F.lit(1), size), begin, step, lambda s: s["ids"])
-
-    def code(self, word: Column) -> Column:
-        """``ids`` as little-endian hex and ``bytes``, the hex of the decoded ids."""
-
-        def both(ids: Column) -> Column:
-            little = F.transform(ids, lambda i: _little_endian(i))
-            decoded = F.transform(ids, lambda i: self.pieces[i])
-            return F.struct(F.array_join(little, "").alias("ids"), F.array_join(decoded, "").alias("bytes"))
-
-        return _let(self.fold(word), both)
-
-
-def _little_endian(number: Column) -> Column:
-    """A 32-bit number as eight hex digits, lowest byte first."""
-    swapped = reduce(
-        lambda a, b: a.bitwiseOR(b),
-        [F.shiftleft(F.shiftright(number, 8 * k).bitwiseAND(255).cast("long"), 24 - 8 * k) for k in range(4)],
-    )
-    return F.lpad(F.hex(swapped), 8, "0")
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-def split_words(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT), F.lit(0))
+@cache
+def _coder(path: str | None) -> Coder:
+    return Coder(read_ranks(path))
 
 
-def frequent_codes(docs: DataFrame, pairs: BytePairs, words: int = FREQUENT_WORDS, sample: int = SAMPLE_DOCS) -> Column:
-    """Literal of the codes of frequent words: an array of maps by the word's hash."""
-    n = max(1, docs.count())
-    share = min(1.0, sample / n)
-    picked = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    counts = picked.select(F.explode(split_words(F.col("text"))).alias("word")).groupBy("word").count()
-    buckets = 1 << words.bit_length()
-    frequent = counts.where("count > 1 and length(word) < 64").orderBy(F.desc("count"), "word").limit(words)
-    rows = (
-        frequent.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
-        .select("word", _bucket(F.col("word"), buckets).alias("bucket"), pairs.code(F.col("word")).alias("code"))
-        .collect()
-    )
-    table: list[dict] = [{} for _ in range(buckets)]
-    for row in rows:
-        table[row["bucket"]][row["word"]] = {"ids": row["code"]["ids"], "bytes": row["code"]["bytes"]}
-    return _literal(table, "array<map<string,struct<ids:string,bytes:string>>>")
+def encode_text(text: Column, path: str | None = None) -> Column:
+    """Binary column of token ids; ``path`` names a rank file every executor can read."""
 
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        coder = _coder(path)
+        return texts.map(lambda t: coder.encode(t or ""))
 
-def _bucket(word: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+    return encode(text)
 
 
-def encode_texts(docs: DataFrame, into: str, ranks: dict[bytes, int] | None = None, words: int = FREQUENT_WORDS) -> DataFrame:
-    """``docs`` with a struct ``into``: ``ids`` (binary, little-endian 32-bit) and ``decoded`` (binary)."""
-    pairs = BytePairs(ranks or read_ranks())
-    known = frequent_codes(docs.select("text"), pairs, words)
-    buckets = 1 << words.bit_length()
-    codes = F.transform(split_words(F.col("text")), lambda w: F.coalesce(known[_bucket(w, buckets)][w], pairs.code(w)))
+def decode_ids(ids: Column, path: str | None = None) -> Column:
+    """Binary column of the bytes that the ids stand for."""
 
-    def joined(codes: Column) -> Column:
-        return F.struct(
-            F.unhex(F.array_join(codes["ids"], "")).alias("ids"), F.unhex(F.array_join(codes["bytes"], "")).alias("decoded")
-        )
+    @F.pandas_udf("binary")
+    def decode(rows: pd.Series) -> pd.Series:
+        return rows.map(_coder(path).decode)
 
-    return docs.withColumn(into, _let(codes, joined))
+    return decode(ids)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
-    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = encode_texts(docs, "coded")
-    return coded.select(
+    docs = corpus_table(spark, data_dir, "documents")
+    return token_digests(docs)
+
+
+def token_digests(docs: DataFrame) -> DataFrame:
+    ids = docs.select("doc_id", encode_text(F.col("text")).alias("ids"))
+    both = ids.select("doc_id", "ids", decode_ids(F.col("ids")).alias("decoded"))
+    return both.select(
         "doc_id",
-        F.expr("octet_length(coded.ids) div 4").alias("n_tokens"),
-        F.sha2("coded.ids", 256).alias("ids_sha256"),
-        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+        F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
