@@ -10,7 +10,7 @@ finished.
 To spread the work, every string is dealt to a partition by the smallest hash among
 its 12-byte pieces: equal strings meet there, and neighbouring strings mostly travel
 together as one stretch of text.  Stretches whose smallest piece occurs in one document
-only are dropped before sorting.  Stretches, removed spans and texts travel packed and
+only are dropped before sorting, and equal stretches are sorted once.  Stretches, removed spans and texts travel packed and
 compressed, one blob per batch and partition.
 
 Null texts are empty.  Texts shorter than ``LENGTH`` lose nothing.  Rows with one id do
@@ -36,7 +36,7 @@ from pricecraft.llm.tables import corpus_table, shuffle_partitions
 LENGTH = 50
 PIECE = 12
 #: Text hashed, packed and sorted at a time, in bytes.
-HASHED, PACKED, SORTED = 2_000_000, 24_000_000, 3_000_000
+HASHED, PACKED, SORTED = 1_000_000, 16_000_000, 1_000_000
 LAST_ID = (1 << 63) - 1
 BLOB = "part int, kind int, blob binary"
 
@@ -44,7 +44,7 @@ BLOB = "part int, kind int, blob binary"
 def pack(columns: dict) -> bytes:
     batch = pa.record_batch(columns)
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as out:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -207,6 +207,28 @@ def removed_spans(doc: np.ndarray, start: np.ndarray, size: np.ndarray, data: np
     return of[begin], start[of[begin]] + offset[begin], start[of[end]] + offset[end] + LENGTH
 
 
+def _differing(texts: pa.Array, size: np.ndarray, first: np.ndarray, key: np.ndarray):
+    """Text number, begin and end of the runs that different texts with one key share.
+
+    ``first`` is the smallest document of each text; its runs count where another text with
+    an earlier document holds them.
+    """
+    order = np.argsort(key, kind="stable")
+    cut = np.flatnonzero(np.r_[True, np.diff(key[order].astype(np.int64)) != 0, True])
+    many = np.repeat(np.diff(cut) > 1, np.diff(cut))
+    order, cut = order[many], np.r_[0, np.cumsum(np.diff(cut)[np.diff(cut) > 1])]
+    ends, found, at = np.cumsum(size[order]), [(np.zeros(0, np.int64),) * 3], 0
+    while at < len(order):
+        full = np.searchsorted(ends, (ends[at - 1] if at else 0) + SORTED)
+        to = int(cut[np.searchsorted(cut, min(max(full, at + 1), len(order)))])
+        some = order[at:to]
+        text = np.frombuffer(b"".join(texts.take(pa.array(some)).to_pylist()), np.uint8)
+        of, begin, end = removed_spans(first[some], np.zeros(len(some), np.int64), size[some], text)
+        found.append((some[of], begin, end))
+        at = to
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _sort_stretches(parts: int):
     def sort(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         blobs = [blob for frame in frames for blob in frame["blob"]]
@@ -227,24 +249,36 @@ def _sort_stretches(parts: int):
             mine = shared[blob_of == k]
             if mine.any():
                 kept.append(unpack(blob).filter(pa.array(mine)))
+            blobs[k] = None
         if not kept:
             return
         rows = pa.Table.from_batches(kept).combine_chunks()
-        rows = rows.take(pa.array(np.argsort(rows["key"].to_numpy(), kind="stable")))
-        key = rows["key"].to_numpy().astype(np.int64)
-        lengths = pa.compute.binary_length(rows["text"]).to_numpy()
-        ends, at = np.cumsum(lengths), 0
-        starts_key = np.r_[np.flatnonzero(np.r_[True, np.diff(key) != 0]), len(key)]
-        while at < len(key):
-            full = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SORTED))
-            to = int(starts_key[np.searchsorted(starts_key, max(at + 1, min(full, len(key))))])
-            some = rows.slice(at, to - at)
-            text = np.frombuffer(b"".join(some["text"].to_pylist()), np.uint8)
-            of, begin, end = removed_spans(some["doc"].to_numpy(), some["start"].to_numpy(), lengths[at:to], text)
-            if len(of):
-                doc, tag = some["doc"].to_numpy()[of], some["tag"].to_numpy()[of]
-                yield from _deal({"doc": doc, "tag": tag, "begin": begin, "end": end}, doc, parts)
-            at = to
+        kept.clear()
+        blobs.clear()
+        key, doc, tag, start = (rows[c].to_numpy() for c in ("key", "doc", "tag", "start"))
+        coded = rows["text"].combine_chunks().dictionary_encode()
+        which, texts = coded.indices.to_numpy(), coded.dictionary
+        size = pa.compute.binary_length(texts).to_numpy()
+        del rows, coded
+        pa.default_memory_pool().release_unused()
+        first = np.full(len(texts), LAST_ID, np.int64)
+        np.minimum.at(first, which, doc)
+        later = np.flatnonzero(doc > first[which])  # a stretch that an earlier document has word for word
+        of, begin, end = _differing(texts, size, first, key[np.unique(which, return_index=True)[1]])
+        early = np.flatnonzero(doc == first[which])
+        early = early[np.argsort(which[early], kind="stable")]
+        low, high = (np.searchsorted(which[early], of, side=side) for side in ("left", "right"))
+        place = early[np.repeat(low - np.r_[0, np.cumsum(high - low)[:-1]], high - low) + np.arange((high - low).sum())]
+        begin, end = np.repeat(begin, high - low), np.repeat(end, high - low)
+        row = np.r_[later, place]
+        spans = {
+            "doc": doc[row],
+            "tag": tag[row],
+            "begin": np.r_[start[later], start[place] + begin],
+            "end": np.r_[start[later] + size[which[later]], start[place] + end],
+        }
+        if len(row):
+            yield from _deal(spans, doc[row], parts)
 
     return sort
 
@@ -319,7 +353,7 @@ def _without(raw: bytes, table, doc: int) -> tuple[int, int, bytes]:
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` for every row of ``docs (doc_id, text)``."""
-    parts = shuffle_partitions(docs.sparkSession)
+    parts = 2 * shuffle_partitions(docs.sparkSession)  # a partition is unpacked whole
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), "text")
     spans = docs.mapInPandas(_deal_stretches(parts), BLOB).repartition(parts, "part").mapInPandas(_sort_stretches(parts), BLOB)
     texts = docs.mapInPandas(_deal_texts(parts), BLOB)
