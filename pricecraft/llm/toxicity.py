@@ -264,19 +264,23 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int =
     return w
 
 
-def fit_toxicity(labelled: DataFrame, docs: int = SAMPLE_DOCS, most_terms: int = LEARNED_TERMS) -> ToxicityModel:
-    """Learn terms and weights from ``labelled (doc_id, text, toxic 0/1)``.
+def fit_toxicity(
+    texts: DataFrame, labels: DataFrame, docs: int = SAMPLE_DOCS, most_terms: int = LEARNED_TERMS
+) -> ToxicityModel:
+    """Learn terms and weights from ``texts (doc_id, text)`` and ``labels (doc_id, toxic 0/1)``.
 
-    Uses up to about ``docs`` documents of each kind, picked by a hash of their id.
+    Uses up to about ``docs`` documents of each kind, picked by a hash of their id, so the
+    picked labels are few enough to broadcast and no text is shuffled.
     """
-    known = labelled.where("toxic in (0, 1)").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    known = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     stated = [(t, False) for t in INSULTS]
     if len(sizes) < 2:
         return ToxicityModel(stated, PLAIN_WEIGHTS)
     share = F.when(F.col("toxic") == 1, min(1.0, docs / sizes[1])).otherwise(min(1.0, docs / sizes[0]))
     picked = known.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < share * 1_000_000)
-    sample = picked.dropDuplicates(["text", "toxic"]).checkpoint()  # copies would make chance words look telling
+    labelled = texts.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    sample = labelled.dropDuplicates(["text", "toxic"]).checkpoint()  # copies would make chance words look telling
     counts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(counts) < 2:
         return ToxicityModel(stated, PLAIN_WEIGHTS)
@@ -314,6 +318,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; labels of a fifth of the ids are never learned from."""
     docs = corpus_table(spark, data_dir, "documents")
     labels = corpus_table(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_score(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
