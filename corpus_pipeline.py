@@ -15,18 +15,13 @@ from pricecraft.llm.decontamination import is_contaminated, mark_passages
 from pricecraft.llm.language import UNDETERMINED, fit_languages, predict_language, training_rows, vocabulary
 from pricecraft.llm.near_dedup import near_duplicate_classes
 from pricecraft.llm.secrets import labelled_findings, redact_secrets, train_forest
-from pricecraft.llm.tables import corpus_table
-from pricecraft.session import ensure_checkpoint_dir, new_work_dir, ship_package
-
-
-def _ready(spark: SparkSession) -> None:
-    ensure_checkpoint_dir(spark)
-    ship_package(spark)
+from pricecraft.llm.tables import corpus_table, prepare
+from pricecraft.session import new_work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told; ``lang`` becomes the predicted one."""
-    _ready(spark)
+    prepare(spark)
     model = fit_languages(training_rows(docs), vocabulary())
     if not model.languages:
         return docs
@@ -37,27 +32,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    _ready(spark)
+    prepare(spark)
     copies = near_duplicate_classes(docs).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
-    _ready(spark)
+    prepare(spark)
     marked = mark_passages(docs, corpus_table(spark, sf_dir, "benchmark"), "_marks")
     return marked.where(~is_contaminated(F.col("_marks"))).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials inside the texts; every document stays."""
-    _ready(spark)
+    prepare(spark)
     return redact_secrets(docs, train_forest(labelled_findings(spark)))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, as little-endian 32-bit numbers, checked by decoding them."""
-    _ready(spark)
+    prepare(spark)
     ids = docs.select("doc_id", "lang", "text", encode_text(F.col("text")).alias("ids"))
     whole = F.decode(decode_ids(F.col("ids")), "UTF-8") == F.coalesce("text", F.lit(""))
     return ids.select(
@@ -76,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is written to the shared folder and read again."""
-    _ready(spark)
+    prepare(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     root = new_work_dir(spark, "corpus")
     for name, stage in STAGES:

@@ -108,7 +108,7 @@ def _deal_stretches(parts: int):
         size = 0
 
         def flush() -> Iterator[pd.DataFrame]:
-            if not held:
+            if not any(len(h["key"]) for h in held):
                 return
             all_ = {k: np.concatenate([h[k] for h in held]) for k in held[0] if k != "data"}
             data = np.concatenate([h["data"] for h in held])
