@@ -27,7 +27,7 @@ from pricecraft.llm.tables import corpus_table
 #: Words, numbers, other signs, each with one leading blank, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 100_000
 LONG_WORD = 200
 NO_MERGE = 1 << 40
 
