@@ -96,7 +96,8 @@ class FittedDemandModel:
 
     def _with_level(self, rows: DataFrame) -> DataFrame:
         out = rows.join(self.levels, "sku", "left")
-        return out.withColumn("_level", F.coalesce(F.col("_level"), F.lit(1.0)))
+        usual = self.levels.agg(F.avg("_level")).scalar()  # for products without history
+        return out.withColumn("_level", F.coalesce(F.col("_level"), usual, F.lit(1.0)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Score rows; adds ``predicted`` on the demand scale (log models mapped back)."""

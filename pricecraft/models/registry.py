@@ -30,7 +30,7 @@ def _pooled(name: str) -> Forecaster:
     return run
 
 
-def _linear(method: str, min_rows: int = 14) -> Forecaster:
+def _linear(method: str, min_rows: int = 1) -> Forecaster:
     def run(train: DataFrame, score: DataFrame, target: str) -> DataFrame:
         grams = linear.gram_sums(train, ["sku"], MODEL_INPUTS, target)
         coefs = linear.fit_per_key(grams, "sku", method, MODEL_INPUTS, min_rows)

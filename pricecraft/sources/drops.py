@@ -4,7 +4,7 @@ A drop folder holds files of raw sale lines, one per feed and week: Parquet,
 or the feeds' own workbooks (``read_drop_workbooks``).
 The master is partitioned by sale day and written with dynamic partition
 overwrite, so rerunning over the same drops rewrites the same partitions with
-the same rows.
+the same rows and later drops add to the days they share.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecraft.operators.lines import LINE_KEY, master_rows, quarantined_lines, usable_lines
+from pricecraft.session import new_work_dir
 from pricecraft.sources import schemas
-from pricecraft.sources.sinks import write_partitioned, write_table
+from pricecraft.sources.sinks import path_exists, write_partitioned
 from pricecraft.sources.workbooks import read_workbooks
 
 
@@ -37,9 +38,17 @@ def read_drop_workbooks(spark: SparkSession, folder: str, header_row: int = 3, h
 
 
 def ingest_drops(raw: DataFrame, master_path: str, quarantine_path: str) -> None:
-    """Write usable lines to the master (by ds) and unusable ones to quarantine."""
-    write_partitioned(master_rows(raw), master_path, ["ds"], sort_by=list(LINE_KEY))
-    write_table(quarantined_lines(raw), quarantine_path)
+    """Add usable lines to the master (by ds) and put unusable ones into quarantine.
+
+    Days that the master already holds keep their lines: late lines of a new drop are
+    merged into them.  Quarantine is kept by file, so a delivery replaces only its own.
+    """
+    spark = raw.sparkSession
+    if path_exists(spark, master_path):
+        append_increment(spark, master_path, master_rows(raw), new_work_dir(spark, "ingest"))
+    else:
+        write_partitioned(master_rows(raw), master_path, ["ds"], sort_by=list(LINE_KEY))
+    write_partitioned(quarantined_lines(raw), quarantine_path, ["file_name"], sort_by=["line_no"])
 
 
 def read_master(spark: SparkSession, master_path: str) -> DataFrame:
@@ -47,8 +56,8 @@ def read_master(spark: SparkSession, master_path: str) -> DataFrame:
 
 
 def file_week(file_name: F.Column) -> F.Column:
-    """The drop date written in a file name: the eight digits before ``.xlsx``."""
-    return F.to_date(F.regexp_extract(file_name, r"([0-9]{8})\.xlsx$", 1), "yyyyMMdd")
+    """The drop date written in a file name: the eight digits before ``.xlsx``, else null."""
+    return F.try_to_date(F.regexp_extract(file_name, r"([0-9]{8})\.xlsx$", 1), "yyyyMMdd")
 
 
 def increment_lines(raw: DataFrame, cutoff: dt.date) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricecraft.plans import common, model_jobs, pricing_jobs, publish
@@ -93,3 +94,56 @@ def test_pricing_run_end_to_end(spark, sf0001):
     # a second run replaces the same partitions with the same rows
     run_pricing(spark, sf0001, out)
     assert spark.read.parquet(f"{out}/sheets/price_sheet").count() == listed
+
+
+def test_drops_sharing_a_day_keep_all_lines(spark, sf0001):
+    raw = read_drops(spark, os.path.join(sf0001, "pos_records.parquet"))
+    halves = [raw.where(F.crc32("file_name") % 2 == k) for k in (0, 1)]
+    whole = _fresh(spark)
+    ingest_drops(raw, f"{whole}/master", f"{whole}/quarantine")
+    for order in (halves, halves[::-1], [*halves, halves[0]]):
+        out = _fresh(spark)
+        for drop in order:
+            ingest_drops(drop, f"{out}/master", f"{out}/quarantine")
+        for table in ("master", "quarantine"):
+            stored, wanted = (spark.read.parquet(f"{at}/{table}") for at in (out, whole))
+            assert _same(stored.select(*wanted.columns), wanted)
+
+
+def test_csv_columns_are_matched_by_name(spark):
+    from pyspark.sql import types as T
+
+    out = _fresh(spark)
+    schema = T.StructType([T.StructField(c, T.LongType()) for c in ("price", "units", "extra")])
+    write_csv(spark.createDataFrame([(1, 2)], "price long, units long"), f"{out}/a")
+    write_csv(spark.createDataFrame([(4, 3)], "units long, price long"), f"{out}/b")
+    assert sorted(map(tuple, read_csv(spark, out, schema).collect())) == [(1, 2, None), (3, 4, None)]
+    write_csv(spark.createDataFrame([(4,)], "other long"), f"{out}/c")
+    with pytest.raises(ValueError):
+        read_csv(spark, out, schema)
+
+
+def test_stored_curves_carry_costs_and_bands_follow_margin(spark, sf001):
+    from pricecraft.operators.pricing import curve_summary
+    from pricecraft.plans.pipeline import run_pricing
+
+    out = _fresh(spark)
+    run_pricing(spark, sf001, out)
+    costs = common.national(spark, sf001).where("unit_cost is not null").select("sku")
+    summary = curve_summary(read_curve_store(spark, f"{out}/curves")).join(costs, "sku")
+    assert summary.count() > 0 and summary.where("margin is null").count() == 0
+
+
+def test_a_large_partition_is_written_by_several_tasks(spark):
+    from pricecraft.sources.sinks import write_partitioned
+
+    out = _fresh(spark)
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "sha2(cast(id as string), 256) as text", "1 as day")
+        write_partitioned(rows, out, ["day"])
+    finally:
+        spark.conf.set(key, before)
+    assert spark.read.parquet(out).select(F.input_file_name()).distinct().count() > 1
