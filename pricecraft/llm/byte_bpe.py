@@ -5,7 +5,7 @@ word are folded: as long as two neighbouring tokens can merge, the pair whose me
 has the lowest rank, leftmost first, becomes one token.  Decoding concatenates the
 binary pieces of the tokens.
 
-Every Python worker keeps the words it has folded, up to ``KNOWN_WORDS``; the memory is
+Every task keeps the words it has folded, up to ``KNOWN_WORDS``; the memory is
 emptied when full, which costs time but changes no result.  Null texts are empty
 and have no tokens; rows are independent, so ties and repeated rows need no rule.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from functools import cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ from pricecraft.llm.tables import corpus_table
 #: Words, numbers, other signs, each with one leading blank, and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 250_000
 LONG_WORD = 200
 NO_MERGE = 1 << 40
 
@@ -117,18 +117,14 @@ class Coder:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@cache
-def _coder(path: str | None) -> Coder:
-    return Coder(read_ranks(path))
-
-
 def encode_text(text: Column, path: str | None = None) -> Column:
     """Binary column of token ids; ``path`` names a rank file every executor can read."""
 
     @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        coder = _coder(path)
-        return texts.map(lambda t: coder.encode(t or ""))
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        coder = Coder(read_ranks(path))  # freed with the task
+        for texts in batches:
+            yield texts.map(lambda t: coder.encode(t or ""))
 
     return encode(text)
 
@@ -137,8 +133,10 @@ def decode_ids(ids: Column, path: str | None = None) -> Column:
     """Binary column of the bytes that the ids stand for."""
 
     @F.pandas_udf("binary")
-    def decode(rows: pd.Series) -> pd.Series:
-        return rows.map(_coder(path).decode)
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        coder = Coder(read_ranks(path))
+        for rows in batches:
+            yield rows.map(coder.decode)
 
     return decode(ids)
 
