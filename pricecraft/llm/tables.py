@@ -8,7 +8,7 @@ from pricecraft.session import ensure_checkpoint_dir, ship_package
 
 
 #: Rows handed to Python at a time; texts are long, so fewer than Spark's default.
-BATCH_ROWS = 1500
+BATCH_ROWS = 1000
 
 
 def prepare(spark: SparkSession) -> None:
