@@ -8,9 +8,9 @@ sharing a band of samples are compared exactly; a similarity of 0.8 links them,
 linked documents form classes.
 
 Documents with the same shingles are merged before banding.  Inside a bucket every
-document is compared with a few representatives, never with all others: first with
-the smallest id, then, where classes still differ, with members picked by several
-hashes, which vary from bucket to bucket.
+document is first compared with the smallest id.  In buckets that still hold several
+classes, all documents of different classes are then compared; a crowded bucket is cut
+into blocks and every two blocks are compared in a task of their own.
 
 Null texts and texts without words are classes of their own, as is a row without id.
 Rows that repeat an id get the smallest class of that id.
@@ -27,15 +27,17 @@ from pyspark.sql import functions as F
 
 from pricecraft.llm.components import connected_components
 from pricecraft.llm.shingles import chunks, mix, shingle_hashes, word_hashes
-from pricecraft.llm.tables import corpus_table
+from pricecraft.llm.tables import corpus_table, shuffle_partitions
 from pricecraft.session import new_work_dir
 
 SIMILARITY = 0.8
 BANDS, ROWS = 12, 3
 #: Words are counted in this many hashed buckets.
 WORD_BUCKETS = 1 << 16
-#: Representatives per bucket in the second round.
-PICKS = 3
+#: Shingles in a block of a crowded bucket; every document counts as ``LEAST`` or more.
+BLOCK, LEAST = 300_000, 300
+#: Shingles multiplied at a time inside a task.
+COLUMNS = 128
 SAMPLES = BANDS * ROWS
 _TABLE = 1 << 14
 
@@ -119,6 +121,7 @@ def _sketch(idf):
                         "doc_id": frame["doc_id"].to_numpy()[first + doc],
                         "same1": same[0].view(np.int64),
                         "same2": same[1].view(np.int64),
+                        "size": np.diff(np.r_[begin, len(of)]),
                         "bands": list(bands.view(np.int64)),
                     }
                 )
@@ -150,7 +153,118 @@ def _similar(idf, least: float):
     return compare
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def _shared_weights(row: np.ndarray, group: np.ndarray, shingles: np.ndarray, weight: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """``[left row, row]``: weight of the shingles that two rows of one group share.
+
+    ``row`` and ``group`` belong to each occurrence of a shingle; occurrences of one row are together.
+    """
+    order = np.lexsort((shingles, row))
+    row, group, shingles, weight = row[order], group[order], shingles[order], weight[order]
+    new = np.r_[True, (row[1:] != row[:-1]) | (shingles[1:] != shingles[:-1])]
+    again = np.arange(len(row)) - np.flatnonzero(new)[np.cumsum(new) - 1]  # the n-th time in its row
+    with np.errstate(over="ignore"):
+        _, item, rows = np.unique(
+            mix(shingles + again.astype(np.uint64)) ^ mix(group.astype(np.uint64) + np.uint64(1)), return_inverse=True, return_counts=True
+        )
+    shared = np.zeros((int(left.sum()), len(left)))
+    order = np.lexsort((item, -rows[item], group))
+    order = order[rows[item[order]] > 1]
+    row, item, weight = row[order], item[order], weight[order]
+    column = np.cumsum(np.r_[True, item[1:] != item[:-1]]) - 1 if len(item) else item
+    place = np.cumsum(left) - 1
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, (first, first + COLUMNS)))
+        names, at = np.unique(row[part], return_inverse=True)
+        ours = left[names]
+        if not ours.any():
+            continue
+        held, weighed = np.zeros((2, len(names), COLUMNS))
+        held[at, column[part] - first] = 1
+        weighed[at, column[part] - first] = weight[part]
+        shared[np.ix_(place[names[ours]], names)] += weighed[ours] @ held.T
+    return shared
+
+
+def _compare_blocks(rows: pd.DataFrame, idf: np.ndarray, least: float) -> pd.DataFrame:
+    """Links that connect the similar documents of whole blocks, as ``a, b``."""
+    rows = rows.assign(members=rows.groupby(["block", "class_id"])["node"].transform("size"))
+    rows = rows.sort_values(["block", "members", "class_id"], ignore_index=True)
+    # pairs inside the largest class of a block are linked already
+    left = (rows["class_id"] != rows.groupby("block")["class_id"].transform("last")).to_numpy()
+    node, group = rows["node"].to_numpy(), rows.groupby("block").ngroup().to_numpy()
+    found = []
+    for first, texts in chunks(rows["text"]):
+        of, words = word_hashes(texts)
+        of, shingles, weight = shingle_hashes(of, words, idf[(words % np.uint64(WORD_BUCKETS)).astype(np.int64)])
+        found.append((first + of, shingles, weight))
+    row, shingles, weight = (np.concatenate(x) for x in zip(*found))
+    total = np.bincount(row, weight, len(rows))
+    shared = _shared_weights(row, group[row], shingles, weight, left)
+    a, b = np.nonzero(shared >= least * (total[left][:, None] + total - shared) - 1e-9)
+    a = np.flatnonzero(left)[a]
+    root = np.arange(len(rows))
+    while True:
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, a, low)
+        np.minimum.at(new, b, low)
+        new = new[new]
+        if (new == root).all():
+            break
+        root = new
+    links = pd.DataFrame({"a": node, "b": node[root]})
+    return links[links["a"] != links["b"]]
+
+
+def _block_comparer(idf, least: float):
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for frame in frames:
+            held = frame if held is None else pd.concat([held, frame])
+            whole = (held["block"] != held["block"].iloc[-1]).to_numpy()
+            if whole.any():
+                yield _compare_blocks(held[whole], idf.value, least)
+                held = held[~whole]
+        if held is not None and len(held):
+            yield _compare_blocks(held, idf.value, least)
+
+    return compare
+
+
+def _blocks_to_compare(met: DataFrame, classes: DataFrame, size: int) -> DataFrame:
+    """``node, class_id, block`` of the buckets in ``met (node, size, band, key)`` that hold several classes.
+
+    Any two documents of such a bucket are together in some block.  Buckets with the
+    same documents are taken once.
+    """
+    bucket = ["band", "key"]
+    places = met.join(classes, "node", "left").withColumn("class_id", F.coalesce("component", "node"))
+    mixed = (
+        places.groupBy(*bucket)
+        .agg(
+            F.min("class_id").alias("low_class"),
+            F.max("class_id").alias("high_class"),
+            F.ceil(F.sum(F.greatest("size", F.lit(LEAST))) / size).cast("int").alias("blocks"),
+            F.count("*").alias("n"),
+            F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("h1"),
+            F.sum(F.xxhash64(F.lit(1), "node").cast("decimal(38,0)")).alias("h2"),
+        )
+        .where("low_class < high_class")
+        .groupBy("n", "h1", "h2")
+        .agg(F.min(F.struct(*bucket, "blocks")).alias("bucket"))
+        .select("bucket.*")
+    )
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    return (
+        places.join(mixed, bucket)
+        .withColumn("mine", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        .select("*", other)
+        .where("mine <> other or blocks = 1")
+        .select("node", "class_id", F.xxhash64(*bucket, F.least("mine", "other"), F.greatest("mine", "other")).alias("block"))
+    )
+
+
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, block: int = BLOCK) -> DataFrame:
     """``doc_id, class_id, kept`` for every row of ``docs (doc_id, text)``.
 
     ``class_id`` is the smallest id of the class and the one that is kept.
@@ -160,35 +274,31 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     idf = spark.sparkContext.broadcast(word_weights(docs))
     sketches = (
         docs.where("doc_id is not null and text is not null")
-        .mapInPandas(_sketch(idf), "doc_id long, same1 long, same2 long, bands array<long>")
+        .mapInPandas(_sketch(idf), "doc_id long, same1 long, same2 long, size long, bands array<long>")
         .checkpoint()
     )
     same = ["same1", "same2"]
-    distinct = sketches.groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
-    places = distinct.select("node", F.posexplode("bands").alias("band", "key"))
-    picks = [F.min_by("node", F.xxhash64("node", F.lit(k))).alias(f"pick{k}") for k in range(PICKS)]
-    crowded = places.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("node").alias("low"), *picks).where("n > 1").drop("n")
-    met = places.join(crowded, ["band", "key"]).drop("band", "key").distinct().checkpoint()
+    distinct = sketches.groupBy(*same).agg(F.min("doc_id").alias("node"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    places = distinct.select("node", "size", F.posexplode("bands").alias("band", "key"))
+    crowded = places.groupBy("band", "key").agg(F.count("*").alias("n"), F.min("node").alias("low")).where("n > 1").drop("n")
+    met = places.join(crowded, ["band", "key"]).checkpoint()
     texts_at = new_work_dir(spark, "candidate-texts")
     docs.join(met.select(F.col("node").alias("doc_id")).distinct(), "doc_id").write.parquet(texts_at)
     texts = spark.read.schema("doc_id long, text string").parquet(texts_at)
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-        right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-        both = pairs.where("a <> b").distinct().join(left, "a").join(right, "b")
-        return both.mapInPandas(_similar(idf, similarity), "a long, b long")
-
-    links = verified(met.select(F.col("node").alias("a"), F.col("low").alias("b"))).checkpoint()
+    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    pairs = met.select(F.col("node").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
+    links = pairs.join(left, "a").join(right, "b").mapInPandas(_similar(idf, similarity), "a long, b long").checkpoint()
     classes = connected_components(links)
-    names = met.select("node", F.explode(F.array(*[f"pick{k}" for k in range(PICKS)])).alias("pick")).distinct()
-    apart = (
-        names.join(classes.withColumnRenamed("component", "c1"), "node", "left")
-        .join(classes.select(F.col("node").alias("pick"), F.col("component").alias("c2")), "pick", "left")
-        .where(F.coalesce("c1", "node") != F.coalesce("c2", "pick"))
-        .select(F.greatest("node", "pick").alias("a"), F.least("node", "pick").alias("b"))
+    more = (
+        _blocks_to_compare(met, classes, block)
+        .join(texts.withColumnRenamed("doc_id", "node"), "node")
+        .repartition(shuffle_partitions(spark), "block")
+        .sortWithinPartitions("block")
+        .mapInPandas(_block_comparer(idf, similarity), "a long, b long")
+        .checkpoint()
     )
-    more = verified(apart).checkpoint()
     if not more.isEmpty():
         classes = connected_components(classes.toDF("a", "b").unionByName(more))
     members = sketches.select("doc_id", *same).join(distinct.select(*same, "node"), same).join(classes, "node", "left")

@@ -133,6 +133,34 @@ def test_near_documents_equal_all_pairs(spark, documents, odd_docs):
     assert near_dedup.near_duplicate_classes(odd_docs.limit(0)).count() == 0
 
 
+def test_copies_of_one_original_equal_all_pairs(spark):
+    ship_package(spark)
+    rng = np.random.default_rng(3)
+    texts = []
+    for size in (400, 60):  # made-up texts: copies resemble their original, which comes last, more than each other
+        original = rng.integers(0, 5000, 300)
+        for _ in range(size):
+            copy = original.copy()
+            copy[rng.choice(300, 6, replace=False)] = rng.integers(0, 5000, 6)
+            texts.append(" ".join(f"w{k}" for k in copy))
+        texts.append(" ".join(f"w{k}" for k in original))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf = near_dedup.word_weights(docs)
+    weights = [dict(zip(*near_dedup.weighted_shingles([t.encode()], idf)[1:])) for t in texts]
+    total = [sum(w.values()) for w in weights]
+    root = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            shared = sum(min(weights[a][s], weights[b][s]) for s in weights[a].keys() & weights[b].keys())
+            if shared >= near_dedup.SIMILARITY * (total[a] + total[b] - shared):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert max(map(root.count, set(root))) > 300
+    for options in ({}, {"block": 30_000}):
+        found = near_dedup.near_duplicate_classes(docs, **options).collect()
+        assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(root))
+
+
 def test_vector_links_equal_all_pairs(spark):
     ship_package(spark)
     rng = np.random.default_rng(4)
