@@ -31,10 +31,26 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one row of each group of near copies: the one with the smallest id, rows without id last.
+
+    Rows are compared by their texts, also where they share an id or have none.  Rows that
+    repeat both id and text are one row, even if the text is null or has no words.
+    """
     prepare(spark)
-    copies = near_duplicate_classes(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    stored = new_work_dir(spark, "numbered-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    classes = near_duplicate_classes(rows.select(F.col("_row").alias("doc_id"), "text"))
+    kept = (
+        rows.select("_row", "doc_id", F.xxhash64("text").alias("_text"), F.col("text").isNull().alias("_null"))
+        .join(classes.select(F.col("doc_id").alias("_row"), "class_id"), "_row")
+        .groupBy("class_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("_nameless"), "doc_id", "_row", "_text", "_null")).alias("first"))
+        .select("first.*")
+        .groupBy("doc_id", "_text", "_null", F.when(F.col("_nameless"), F.col("_row")))
+        .agg(F.min("_row").alias("_row"))
+    )
+    return rows.join(kept.select("_row"), "_row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

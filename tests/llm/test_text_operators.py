@@ -10,6 +10,7 @@ import struct
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pricecraft.llm import (
     byte_bpe,
     chat,
@@ -161,6 +162,14 @@ def test_copies_of_one_original_equal_all_pairs(spark):
         assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(root))
 
 
+def test_one_row_of_each_group_of_copies_stays(spark):
+    a, b, c, d = (" ".join(f"{k}{i}" for i in range(30)) for k in "abcd")  # made-up texts
+    rows = [(3, a), (1, a), (1, a), (None, a), (None, b), (None, b), (2, c), (2, d), (4, None), (4, None), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (None, b), (2, c), (2, d), (4, None), (5, None)], key=str)
+
+
 def test_vector_links_equal_all_pairs(spark):
     ship_package(spark)
     rng = np.random.default_rng(4)
