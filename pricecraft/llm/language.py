@@ -26,11 +26,11 @@ from pricecraft.llm.tables import corpus_table
 from pricecraft.llm.words import batch_words
 
 #: Documents per language whose words the piece probabilities are fitted on.
-SAMPLE_DOCS = 1500
-#: Distinct words per language kept for the fit, most frequent first.
-SAMPLE_WORDS = 10_000
-#: Pieces longer than this and words beyond WORD characters are cut.
-PIECE, WORD = 12, 40
+SAMPLE_DOCS = 300
+#: Longest piece of the vocabulary.
+PIECE = 16
+#: Longer runs of letters are scored in consecutive parts of this length.
+WORD = 40
 ROUNDS = 2
 UNKNOWN = 1e-7
 UNDETERMINED = "und"
@@ -91,7 +91,7 @@ def segment_words(words: np.ndarray, pieces: Pieces) -> Iterator[tuple[np.ndarra
 
     A word is preceded by the vocabulary's word mark.
     """
-    marked = ["▁" + w[:WORD] for w in words]
+    marked = ["▁" + w for w in words]
     lengths = np.array([len(w) for w in marked])
     for length in np.unique(lengths):
         at = np.flatnonzero(lengths == length)
@@ -160,7 +160,7 @@ class LanguageModel:
 
     def score(self, texts: pd.Series) -> pd.DataFrame:
         """Best language and its posterior for each text."""
-        of, codes, words = batch_words(texts)
+        of, codes, words = batch_words(texts, WORD)
         out = pd.DataFrame({"lang": UNDETERMINED, "score": np.zeros(len(texts))})
         if not len(words) or not self.languages:
             return out
@@ -200,15 +200,15 @@ def vocabulary(path: str | None = None) -> list[str]:
 def _count_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for lang, part in frame.groupby("lang"):
-            _, codes, words = batch_words(part["text"])
+            _, codes, words = batch_words(part["text"], WORD)
             yield pd.DataFrame({"lang": lang, "word": words, "n": np.bincount(codes, minlength=len(words))})
 
 
-def fit_languages(labelled: DataFrame, names: list[str], docs: int = SAMPLE_DOCS, words: int = SAMPLE_WORDS) -> LanguageModel:
+def fit_languages(labelled: DataFrame, names: list[str], docs: int = SAMPLE_DOCS) -> LanguageModel:
     """Learn piece probabilities from ``labelled (doc_id, text, lang)``.
 
-    Uses up to about ``docs`` documents of each language, picked by a hash of their
-    id, and the ``words`` most frequent words of those.
+    Uses all words of up to about ``docs`` documents of each language, picked by a hash
+    of their id.
     """
     known = labelled.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
@@ -227,7 +227,7 @@ def fit_languages(labelled: DataFrame, names: list[str], docs: int = SAMPLE_DOCS
     pieces = Pieces(names)
     learned = []
     for lang in languages:
-        rows = counts.where(F.col("lang") == lang).orderBy(F.desc("n"), "word").limit(words).toPandas()
+        rows = counts.where(F.col("lang") == lang).orderBy("word").toPandas()
         found, weight = rows["word"].to_numpy(object), rows["n"].to_numpy(float)
         segmented = list(segment_words(found, pieces))
         uses = np.zeros(len(names) + 1)
@@ -243,14 +243,18 @@ def fit_languages(labelled: DataFrame, names: list[str], docs: int = SAMPLE_DOCS
 
 
 def predict_language(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
-    """Struct column ``lang, score`` of whole texts."""
+    """Struct column ``lang, score`` of whole texts.
+
+    The column is marked as not deterministic, so that a filter on it does not make Spark
+    read every text once more.
+    """
     shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         return shared.value.score(texts)
 
-    return predict(text)
+    return predict.asNondeterministic()(text)
 
 
 def training_rows(docs: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ import re
 import struct
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pricecraft.llm import (
@@ -25,6 +27,7 @@ from pricecraft.llm import (
 )
 from pricecraft.llm.html_blocks import read_blocks
 from pricecraft.llm.template import TemplateError, compile_template
+from pricecraft.llm.words import batch_words
 from pricecraft.session import ship_package
 
 # Made-up texts: nulls, empty and one-word texts, repeats, signs only and a very long text.
@@ -253,3 +256,24 @@ def test_secrets_are_told_from_lookalikes(spark, odd_docs):
     texts = {r["score"]: r["text"] for r in secrets.redact_secrets(docs, forest).collect()}
     assert texts == {5: 'token = "[SECRET]" and [SECRET]', 6: "plain words"}
     assert secrets.redact_secrets(odd_docs, forest).count() == len(ODD_TEXTS)
+
+
+def test_language_reads_long_runs_whole_and_knows_letters(spark):
+    # Made-up texts of two languages; the decisive letters of the last one come after 80 others.
+    rows = [(k, text, lang) for k in range(20) for text, lang in (("the house and the tree", "en"), ("ñandú señor mañana", "es"))]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), language.vocabulary())
+    found = model.score(pd.Series(["½ ² 3", "\u0301", "q" * 80 + "thehouseandthetree" * 300, "q" * 80 + "ñandúseñormañana" * 300]))
+    assert list(found["lang"]) == ["und", "und", "en", "es"]
+    assert list(batch_words(["हिन्दी भाषा"])[2]) == ["हिन्दी", "भाषा"]
+
+
+def test_language_reads_every_text_once_behind_a_filter(spark, documents):
+    reads = spark.sparkContext.accumulator(0)
+
+    class Counting(language.LanguageModel):
+        def score(self, texts):
+            reads.add(len(texts))
+            return pd.DataFrame({"lang": ["en"] * len(texts), "score": 1.0})
+
+    kept = documents.withColumn("found", language.predict_language(spark, Counting(["en"], [], np.zeros((1, 1))), F.col("text")))
+    assert kept.where("found.lang <> 'und'").withColumn("lang", F.col("found.lang")).select("lang").toPandas().shape[0] == reads.value
