@@ -56,13 +56,14 @@ def scoring_rows(frame: DataFrame, start: dt.date = SCORE_FROM, stop: dt.date =
 
 
 def split_frame(frame: DataFrame, decision: dt.date = DECISION_DATE, target: str = "target_4", embargo_days: int = 1) -> DataFrame:
-    """Training rows (``ds < decision - embargo_days``, complete) and the decision-day rows.
+    """Training rows (``ds < decision - embargo_days``) and decision-day rows, all with complete inputs.
 
-    The decision-day row keeps its non-price inputs; its price leads are the
-    ones a price scenario overwrites, so they may be missing here.
+    The prices of the days after the decision are not set yet, so a decision-day row takes
+    the last known price for them; its target may be missing.
     """
     cutoff = F.date_sub(F.lit(decision), embargo_days)
-    train = (F.col("ds") < cutoff) & inputs_complete() & F.col(target).isNotNull()
     score = F.col("ds") == F.lit(decision)
-    split = F.when(train, F.lit("train")).when(score, F.lit("score"))
-    return frame.withColumn("split", split).where(F.col("split").isNotNull())
+    leads = [c for c in MODEL_INPUTS if c.startswith("index_d")]
+    frame = frame.withColumns({c: F.when(score, F.coalesce(c, "credit_index")).otherwise(F.col(c)) for c in leads})
+    split = F.when((F.col("ds") < cutoff) & F.col(target).isNotNull(), F.lit("train")).when(score, F.lit("score"))
+    return frame.withColumn("split", split).where(F.col("split").isNotNull() & inputs_complete())

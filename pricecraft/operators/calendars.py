@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecraft.config import CREDIT_DAY, DECISION_DATE, REGULAR_DAY, STORE_DAY, DecisionDays
@@ -77,6 +77,12 @@ def with_holiday_flags(series: DataFrame, holidays: DataFrame) -> DataFrame:
     return out.withColumns({name: F.coalesce(F.col(name), F.lit(False)) for name in HOLIDAY_WINDOWS})
 
 
+def decision_horizon(day: Column, days: DecisionDays = DecisionDays()) -> Column:
+    """Days priced by a decision on ``day``; null if it is no decision day."""
+    weekday = F.weekday(day)
+    return F.when(weekday == 1, F.lit(days.tuesday_horizon)).when(weekday == 4, F.lit(days.friday_horizon))
+
+
 def decision_days(bounds: DataFrame, end: dt.date = DECISION_DATE, days: DecisionDays = DecisionDays()) -> DataFrame:
     """Tuesdays and Fridays in ``[lo, max(hi, end)]`` of a one-row ``bounds``.
 
@@ -84,10 +90,8 @@ def decision_days(bounds: DataFrame, end: dt.date = DECISION_DATE, days: Decisio
     Fridays ``friday_horizon`` days.
     """
     span = bounds.select(F.explode(F.sequence(F.col("lo"), F.greatest(F.col("hi"), F.lit(end)))).alias("decision_date"))
-    wd = F.weekday("decision_date")
-    horizon = F.when(wd == 1, F.lit(days.tuesday_horizon)).when(wd == 4, F.lit(days.friday_horizon))
     return (
-        span.withColumn("horizon", horizon)
+        span.withColumn("horizon", decision_horizon(F.col("decision_date"), days))
         .where(F.col("horizon").isNotNull())
         .select("decision_date", "horizon", F.date_add("decision_date", F.col("horizon") - 1).alias("period_end"))
     )

@@ -51,9 +51,5 @@ def national(spark: SparkSession, data_dir: str, checkpoint: bool = False) -> Da
     return out
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
-
-
-def on_day(df: DataFrame, day) -> DataFrame:
-    return df.where(F.col("ds") == F.lit(day))
+def on_decision_day(df: DataFrame, day=DECISION_DATE) -> DataFrame:
+    return df.where(F.col("decision_date") == F.lit(day))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pricecraft.config import DECISION_DATE
 from pricecraft.operators import calendars, features, periods
+from pricecraft.operators.decisions import decision_contexts
+from pricecraft.operators.experiment import price_experiment
 from pricecraft.operators.series import pilot_tender_series
 from pricecraft.plans import common
 from pricecraft.sources.tables import read_table
@@ -90,6 +92,27 @@ def decision_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendars.decision_days(bounds, DECISION_DATE)
 
 
+def decision_day_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices, demand, cost, revenue and competitor price of every product on every decision day."""
+    cols = [
+        "ds", "sku", "cohort", "credit_units", "credit_price", "cash_price", "credit_cost", "rival_online_price", "own_online_price",
+    ]
+    return decision_contexts(common.lines(spark, data_dir, ["pilot"], cols))
+
+
+def decision_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the current decision day alone."""
+    return common.on_decision_day(decision_day_contexts(spark, data_dir))
+
+
+def price_experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, pilot against control stores: totals, price gap and price elasticity."""
+    cols = [
+        "ds", "sku", "cohort", "credit_units", "cash_units", "credit_amount", "cash_amount", "contribution", "credit_price",
+    ]
+    return price_experiment(common.lines(spark, data_dir, ["pilot", "control"], cols))
+
+
 def price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.price_bounds(common.series(spark, data_dir))
 

@@ -227,3 +227,61 @@ SELECT sku, count(*) AS n, 100.0 * avg(2 * abs(f - a) / (abs(a) + abs(f) + 1e-8)
   avg(abs(f - a)) AS mae
 FROM r GROUP BY sku
 """
+
+_PILOT = "pilot AS (SELECT *, credit_units IS NOT NULL AND credit_units <> 0 AS is_credit FROM lines WHERE cohort = 'pilot')"
+
+
+def _filled(x: str) -> str:
+    return (
+        f"coalesce(last_value({x} IGNORE NULLS) OVER (PARTITION BY sku ORDER BY ds ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),"
+        f" first_value({x} IGNORE NULLS) OVER (PARTITION BY sku ORDER BY ds ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))"
+    )
+
+
+_MORE_MODES = {
+    "rival": "CASE WHEN is_credit THEN rival_online_price END",
+    "own": "CASE WHEN is_credit THEN own_online_price END",
+    "cash_price": "CASE WHEN credit_units = 0 THEN cash_price END",
+}
+
+DECISION_DAY_CONTEXTS_SQL = f"""
+WITH {SERIES_CTE},
+{_PILOT},
+more AS ({grouped_modes("pilot", ["sku", "ds"], _MORE_MODES, {"cost": "avg(credit_cost) FILTER (WHERE is_credit)"})}),
+filled AS (
+  SELECT sku, ds, price, target_3, target_4, {_filled("cost")} AS cost, {_filled("rival")} AS rival, {_filled("own")} AS own,
+    {_filled("cash_price")} AS cash_price, CASE isodow(ds) WHEN 2 THEN 3 WHEN 5 THEN 4 END AS horizon,
+    last_value(target_3 IGNORE NULLS) OVER (PARTITION BY sku ORDER BY ds) AS known_3,
+    last_value(target_4 IGNORE NULLS) OVER (PARTITION BY sku ORDER BY ds) AS known_4
+  FROM targets LEFT JOIN more USING (sku, ds)
+)
+SELECT t.ds AS decision_date, t.sku, t.horizon, y.price AS price_yesterday, t.price AS price_today, t.cash_price AS cash_price_today,
+  if(t.horizon = 3, y.known_3, y.known_4) AS demand_yesterday, if(t.horizon = 3, t.known_3, t.known_4) AS demand_today,
+  if(t.horizon = 3, t.target_3, t.target_4) IS NOT NULL AS target_complete, y.cost AS cost_yesterday, t.cost AS cost_today,
+  y.price * if(t.horizon = 3, y.known_3, y.known_4) AS revenue_yesterday,
+  t.price * if(t.horizon = 3, t.known_3, t.known_4) AS revenue_today, coalesce(t.rival, t.own, t.price) AS competitor_price
+FROM filled t LEFT JOIN filled y ON y.sku = t.sku AND y.ds = t.ds - 1
+WHERE t.horizon IS NOT NULL
+"""
+
+PRICE_EXPERIMENT_REPORT_SQL = f"""
+WITH {LINES_CTE},
+sold AS (
+  SELECT sku, cohort, date_trunc('week', ds) AS week, credit_price, coalesce(credit_units, 0) + coalesce(cash_units, 0) AS units,
+    coalesce(credit_amount, 0) + coalesce(cash_amount, 0) AS revenue, coalesce(contribution, 0) AS contribution
+  FROM lines WHERE cohort IN ('pilot', 'control')
+),
+totals AS (SELECT sku, cohort, sum(units) AS units, sum(revenue) AS revenue, sum(contribution) AS contribution FROM sold GROUP BY ALL),
+weekly AS (SELECT sku, cohort, week, sum(units) AS u, avg(credit_price) AS p FROM sold GROUP BY ALL HAVING sum(units) > 0 AND avg(credit_price) > 0),
+pairs AS (
+  SELECT sku, a.p / b.p AS ratio, 100 * (a.p - b.p) / b.p AS gap, ln(a.u / b.u) AS y, ln(a.p / b.p) AS x
+  FROM (FROM weekly WHERE cohort = 'pilot') a JOIN (FROM weekly WHERE cohort = 'control') b USING (sku, week)
+),
+weeks AS (
+  SELECT sku, count(*) AS weeks, avg(gap) AS gap_pct, CASE WHEN min(ratio) < max(ratio) THEN regr_slope(y, x) END AS elasticity
+  FROM pairs GROUP BY sku
+)
+SELECT sku, a.units AS pilot_units, b.units AS control_units, a.revenue AS pilot_revenue, b.revenue AS control_revenue,
+  a.contribution AS pilot_contribution, b.contribution AS control_contribution, coalesce(weeks, 0) AS weeks, gap_pct, elasticity
+FROM (FROM totals WHERE cohort = 'pilot') a JOIN (FROM totals WHERE cohort = 'control') b USING (sku) LEFT JOIN weeks USING (sku)
+"""

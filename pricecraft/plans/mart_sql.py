@@ -195,3 +195,23 @@ PILOT_CREDIT_SERIES_SQL = f"""
 WITH {SERIES_CTE}
 SELECT sku, ds, units, price, credit_index, age FROM series
 """
+
+DROP_QUALITY_REPORT_SQL = f"""
+WITH {LINES_CTE},
+delivered AS (SELECT file_name, count(*) AS rows_delivered FROM pos_records GROUP BY file_name),
+once AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, sku FROM pos_records),
+marked AS (
+  SELECT o.file_name, o.sku AS raw_sku, l.*, l.sku IS NOT NULL AS is_usable
+  FROM once o LEFT JOIN lines l ON l.file_name = o.file_name AND l.line_no = o.line_no
+)
+SELECT file_name, CAST(try_strptime(nullif(regexp_extract(file_name, '([0-9]{{8}})\\.xlsx$', 1), ''), '%Y%m%d') AS DATE) AS drop_date,
+  any_value(rows_delivered) AS rows_delivered, count(*) AS lines,
+  count(*) FILTER (raw_sku IS NULL) AS missing_sku, count(*) FILTER (raw_sku IS NOT NULL AND NOT is_usable) AS bad_day,
+  count(*) FILTER (is_usable) AS usable,
+  count(*) FILTER (is_usable AND raw_sku NOT IN (SELECT sku FROM products)) AS unknown_sku,
+  count(*) FILTER (is_usable AND cohort IS NULL) AS unknown_store,
+  count(*) FILTER (is_usable AND credit_units + cash_units = 0) AS no_units,
+  count(*) FILTER (is_usable AND (credit_list <= credit_price OR cash_list <= cash_price)) AS list_not_above_offer,
+  min(ds) AS first_ds, max(ds) AS last_ds
+FROM marked JOIN delivered USING (file_name) GROUP BY file_name
+"""

@@ -314,44 +314,6 @@ def model_frame_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("sku", "ds", *MODEL_INPUTS, "target_4", "weight", "split")
 
 
-def decision_context(spark: SparkSession, data_dir: str, decision: dt.date = DECISION_DATE) -> DataFrame:
-    """Per product on the decision day: yesterday's and today's price, demand,
-    cost and revenue, and the reference competitor price (last known)."""
-    from pricecraft.operators.features import competitor_prices
-    from pricecraft.operators.series import pilot_credit_lines
-
-    cols = ["ds", "sku", "cohort", "credit_units", "credit_price", "credit_cost", "rival_online_price", "own_online_price"]
-    credit = pilot_credit_lines(common.lines(spark, data_dir, ["pilot"], cols))
-    comp = competitor_prices(credit).select("sku", "ds", "competitor_price")
-    cost = credit.groupBy("sku", "ds").agg(F.avg("credit_cost").alias("cost"))
-    f = frame(spark, data_dir, decision).join(comp, ["sku", "ds"], "left").join(cost, ["sku", "ds"], "left")
-    w = series_window("sku")
-    from pricecraft.functions.frames import fill_forward_back
-
-    f = f.withColumns({"competitor_price": fill_forward_back(F.col("competitor_price"), w), "cost": fill_forward_back(F.col("cost"), w)})
-    f = f.withColumns(
-        {
-            "price_yesterday": F.lag("price", 1).over(w),
-            "units_yesterday": F.lag("units", 1).over(w),
-            "target_yesterday": F.lag("target_4", 1).over(w),
-        }
-    )
-    day = f.where(F.col("ds") == F.lit(decision))
-    return day.select(
-        "sku",
-        F.col("ds").alias("decision_date"),
-        "price_yesterday",
-        F.col("price").alias("price_today"),
-        "units_yesterday",
-        F.col("units").alias("units_today"),
-        "target_yesterday",
-        F.col("target_4").alias("target_today"),
-        "cost",
-        (F.col("price") * F.col("units")).alias("revenue_today"),
-        "competitor_price",
-    )
-
-
 def walk_forward_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product SMAPE, directional accuracy and MAE of the walk-forward backtest."""
     from pricecraft.operators.metrics import forecast_metrics
