@@ -21,7 +21,11 @@ from pricecraft.operators.series import pilot_credit_series
 
 def model_frame(lines: DataFrame, promotions: DataFrame, end: dt.date = DECISION_DATE) -> DataFrame:
     """``sku, ds, units, price, credit_index``, the inputs, targets and weight."""
-    series = pilot_credit_series(lines, end)
+    return series_frame(pilot_credit_series(lines, end), promotions)
+
+
+def series_frame(series: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The model frame of gap-free daily series."""
     frame = recency_weights(change_from_first(price_leads(forward_targets(series))))
     frame = with_calendar(frame, promotions)
     return frame.select(

@@ -73,6 +73,30 @@ def pilot_credit_series(lines: DataFrame, end: dt.date = DECISION_DATE) -> DataF
     daily = credit.groupBy("sku", "ds").agg(
         F.sum("credit_units").alias("units"), mode_max(F.col("credit_price")).alias("price")
     )
+    return daily_series(daily, end)
+
+
+def requested_credit_series(lines: DataFrame, requests: DataFrame, end: dt.date = DECISION_DATE) -> DataFrame:
+    """The same series for each request, over the lines of all its products together.
+
+    ``requests (request_id, sku)`` may name a product under several requests; the request
+    takes the place of the product in the result.  Lines are first counted per product, day
+    and price; those counts are small and can be added up to any level, the price with the
+    largest count being the most frequent one.
+    """
+    credit = pilot_credit_lines(lines)
+    counts = credit.groupBy("sku", "ds", "credit_price").agg(F.sum("credit_units").alias("units"), F.count("*").alias("n"))
+    by_price = (
+        counts.join(requests.select("request_id", "sku").distinct(), "sku")
+        .groupBy(F.col("request_id").alias("sku"), "ds", F.col("credit_price").alias("price"))
+        .agg(F.sum("units").alias("units"), F.sum("n").alias("n"))
+    )
+    most = F.max(F.when(F.col("price").isNotNull(), F.struct("n", "price")))
+    return daily_series(by_price.groupBy("sku", "ds").agg(F.sum("units").alias("units"), most["price"].alias("price")), end)
+
+
+def daily_series(daily: DataFrame, end: dt.date = DECISION_DATE) -> DataFrame:
+    """Gap-free series out of ``daily (sku, ds, units, price)``, as :func:`pilot_credit_series` describes."""
     series = spread_daily(daily, end)
     w = series_window("sku")
     series = series.withColumns(

@@ -12,11 +12,12 @@ from pricecraft.config import DECISION_DATE, MODEL_INPUTS, TRAIN_BEFORE, Decisio
 from pricecraft.functions.frames import full_frame, series_window
 from pricecraft.functions.prices import ceil_non_negative, half_even
 from pricecraft.models import linear, pooled, registry
-from pricecraft.models.frame import inputs_complete, model_frame, scoring_rows, split_frame, training_rows
+from pricecraft.models.frame import inputs_complete, model_frame, scoring_rows, series_frame, split_frame, training_rows
 from pricecraft.operators.price_list import normalize_price_list, price_grid
-from pricecraft.operators.series import pilot_tender_series
+from pricecraft.operators.products import rejected_requests, resolve_requests
+from pricecraft.operators.series import pilot_credit_lines, pilot_tender_series, requested_credit_series
 from pricecraft.plans import common
-from pricecraft.session import ensure_checkpoint_dir, ship_package, task_slots
+from pricecraft.session import ensure_checkpoint_dir, new_work_dir, ship_package, task_slots
 from pricecraft.sources.tables import read_table
 
 PRODUCTION_MODEL = "gbt_weighted"
@@ -47,6 +48,30 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast(spark, data_dir, PRODUCTION_MODEL)
 
 
+def forecast_requested_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand of every requested product at its own level: a single product, a model or a brand.
+
+    Requests that cannot be modelled are stored with their reason in the shared folder, and
+    the others go on.  One production model is fitted over the series of all requests.
+    """
+    ensure_checkpoint_dir(spark)
+    resolved = resolve_requests(read_table(spark, data_dir, "product_requests"), read_table(spark, data_dir, "products")).checkpoint()
+    lines = common.pilot_lines(spark, data_dir)
+    rejected_at = new_work_dir(spark, "rejected-requests")
+    rejected_requests(resolved, pilot_credit_lines(lines)).write.parquet(rejected_at)
+    rejected = spark.read.schema("request_id string, reason string").parquet(rejected_at)
+    accepted = resolved.join(rejected, "request_id", "left_anti")
+    f = series_frame(requested_credit_series(lines, accepted), read_table(spark, data_dir, "promotions"))
+    f = f.repartition(task_slots(spark), "sku").checkpoint()
+    scored = registry.forecast(training_rows(f), scoring_rows(f), PRODUCTION_MODEL)
+    return (
+        scored.join(f.select("sku", "ds", "units", "price"), ["sku", "ds"])
+        .withColumnRenamed("sku", "request_id")
+        .join(accepted.select("request_id", "level").distinct(), "request_id")
+        .select("request_id", "level", "ds", "units", "price", "actual", "predicted")
+    )
+
+
 def forecast_gbt(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast(spark, data_dir, "gbt")
 
