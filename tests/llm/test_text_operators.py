@@ -260,9 +260,9 @@ def test_secrets_are_told_from_lookalikes(spark, odd_docs):
 
 def test_language_reads_long_runs_whole_and_knows_letters(spark):
     # Made-up texts of two languages; the decisive letters of the last one come after 80 others.
-    rows = [(k, text, lang) for k in range(20) for text, lang in (("the house and the tree", "en"), ("ñandú señor mañana", "es"))]
+    rows = [(k, text, lang) for k in range(20) for text, lang in (("kwkw wkwk wk", "en"), ("ñandú señor mañana", "es"))]
     model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), language.vocabulary())
-    found = model.score(pd.Series(["½ ² 3", "\u0301", "q" * 80 + "thehouseandthetree" * 300, "q" * 80 + "ñandúseñormañana" * 300]))
+    found = model.score(pd.Series(["½ ² 3", "\u0301", "q" * 80 + "kw" * 300, "q" * 80 + "ñandúseñormañana" * 300]))
     assert list(found["lang"]) == ["und", "und", "en", "es"]
     assert list(batch_words(["हिन्दी भाषा"])[2]) == ["हिन्दी", "भाषा"]
 
