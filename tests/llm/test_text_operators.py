@@ -268,12 +268,7 @@ def test_language_reads_long_runs_whole_and_knows_letters(spark):
 
 
 def test_language_reads_every_text_once_behind_a_filter(spark, documents):
-    reads = spark.sparkContext.accumulator(0)
-
-    class Counting(language.LanguageModel):
-        def score(self, texts):
-            reads.add(len(texts))
-            return pd.DataFrame({"lang": ["en"] * len(texts), "score": 1.0})
-
-    kept = documents.withColumn("found", language.predict_language(spark, Counting(["en"], [], np.zeros((1, 1))), F.col("text")))
-    assert kept.where("found.lang <> 'und'").withColumn("lang", F.col("found.lang")).select("lang").toPandas().shape[0] == reads.value
+    model = language.LanguageModel(["en"], ["a"], np.full((2, 1), 0.5))
+    found = documents.withColumn("found", language.predict_language(spark, model, F.col("text")))
+    kept = found.where("found.lang <> 'und'").withColumn("lang", F.col("found.lang"))
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
