@@ -7,7 +7,8 @@ automaton holds all patterns, reads each normalised text once, and every match
 is mapped back to character offsets of the original text.
 
 Null or wordless texts have no words and are never contaminated; null or wordless
-items give no pattern.  Items that share a window are all reported.  Repeated
+items give no pattern.  Items that share a window are all reported; those
+without id mark words as hit but are not listed.  Repeated
 document rows give repeated result rows.
 """
 
@@ -63,7 +64,7 @@ def _automaton(windows):
     if held is None or held[0] is not windows:
         machine = ahocorasick.Automaton()
         for key, (size, items) in windows.items():
-            machine.add_word(key.decode("latin-1"), (len(key), size, sorted(items)))
+            machine.add_word(key.decode("latin-1"), (len(key), size, sorted(items, key=lambda i: (i is None, i))))
         if windows:
             machine.make_automaton()
         _automata[0] = held = (windows, machine if windows else None)
@@ -93,7 +94,7 @@ def _mark(text: str | None, machine, prior) -> tuple:
     hit = np.zeros(len(words) + 1, np.int64)
     np.add.at(hit, [a for a, _ in ranges], 1)
     np.add.at(hit, [b + 1 for _, b in ranges], -1)
-    return len(words), int((np.cumsum(hit) > 0).sum()), sorted({s[0] for s in spans}), spans, sorted(set(ranges))
+    return len(words), int((np.cumsum(hit) > 0).sum()), sorted({s[0] for s in spans if s[0] is not None}), spans, sorted(set(ranges))
 
 
 def _marker(windows_table):

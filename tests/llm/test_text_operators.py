@@ -272,3 +272,10 @@ def test_language_reads_every_text_once_behind_a_filter(spark, documents):
     found = documents.withColumn("found", language.predict_language(spark, model, F.col("text")))
     kept = found.where("found.lang <> 'und'").withColumn("lang", F.col("found.lang"))
     assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_passages_of_items_without_id(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "two three"), (5, "two three"), (None, "four")], "item_id long, text string")
+    found = {r["doc_id"]: (r["m"]["n_hit"], r["m"]["items"]) for r in decontamination.mark_passages(docs, items, "m").collect()}
+    assert found == {1: (2, [5]), 2: (1, [])}
