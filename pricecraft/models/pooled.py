@@ -29,18 +29,20 @@ class Preset:
     weighted: bool = False
     log_target: bool = False
     clamp_target: bool = False
+    relative: bool = False  # demand as a share of the product's own level
 
 
 PRESETS = {
     # production model: boosted trees, library defaults, seed 100, recency weights
-    "gbt_weighted": Preset("gbt", {"seed": 100}, weighted=True),
+    "gbt_weighted": Preset("gbt", {"seed": 100}, weighted=True, relative=True),
     "gbt": Preset("gbt", {"maxIter": 200, "maxDepth": 5, "stepSize": 0.05, "minInstancesPerNode": 9, "seed": 100}),
     "gbt_default": Preset("gbt", {"seed": 100}),
     "poisson_glm": Preset("poisson", {"maxIter": 50, "regParam": 1e-6}, clamp_target=True),
     "log_forest": Preset(
         "forest", {"numTrees": 50, "maxDepth": 5, "featureSubsetStrategy": "all", "seed": 100}, log_target=True, clamp_target=True
     ),
-    "gbt_mean": Preset("gbt", {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "seed": 100}),
+    "gbt_mean": Preset("gbt", {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "seed": 100}, relative=True),
+    "gbt_spread": Preset("gbt", {"seed": 100}, relative=True),
 }
 
 
@@ -72,7 +74,8 @@ def _label(df: DataFrame, target: str, p: Preset) -> DataFrame:
     y = F.col(target).cast("double")
     if p.clamp_target:
         y = F.greatest(y, F.lit(0.0))
-    y = y / F.col("_level")
+    if p.relative:
+        y = y / F.col("_level")
     if p.log_target:
         y = F.log1p(y)
     return df.withColumn("_label", y)
@@ -81,7 +84,7 @@ def _label(df: DataFrame, target: str, p: Preset) -> DataFrame:
 def series_levels(train: DataFrame, target: str) -> DataFrame:
     """Each product's mean target over its training rows (at least 1 unit).
 
-    The pooled model learns demand relative to this level, so one model can
+    A relative model learns demand as a share of this level, so one model can
     serve products that sell 1 or 100 units a day; the level uses training
     rows only, so it carries nothing from the scored days.
     """
@@ -106,7 +109,9 @@ class FittedDemandModel:
         pred = F.col("prediction")
         if p.log_target:
             pred = F.expm1(pred)
-        return scored.withColumn("predicted", pred * F.col("_level")).drop("features", "prediction", "_level")
+        if p.relative:
+            pred = pred * F.col("_level")
+        return scored.withColumn("predicted", pred).drop("features", "prediction", "_level")
 
     @property
     def featureImportances(self):

@@ -121,9 +121,9 @@ def uncertainty_scores(train: DataFrame, score: DataFrame, holdout_days: int = 1
     resid = pooled.predict(mean_model, held, "gbt_mean").withColumn(
         "sq_error", F.pow(F.col("target_4").cast("double") - F.col("predicted"), 2)
     )
-    spread_model = pooled.fit(resid.drop("predicted"), "gbt_default", target="sq_error")
+    spread_model = pooled.fit(resid.drop("predicted"), "gbt_spread", target="sq_error")
     mean = pooled.predict(mean_model, score, "gbt_mean").withColumnRenamed("predicted", "mean")
-    spread = pooled.predict(spread_model, mean, "gbt_default")
+    spread = pooled.predict(spread_model, mean, "gbt_spread")
     return spread.withColumn("sigma", F.sqrt(F.greatest(F.col("predicted"), F.lit(0.0)))).drop("predicted")
 
 

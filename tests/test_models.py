@@ -6,9 +6,10 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from pricecraft.models import linear, per_series
+from pricecraft.models import linear, per_series, pooled
 from pricecraft.models.frame import scoring_rows, training_rows
 from pricecraft.plans import model_jobs
 
@@ -109,9 +110,17 @@ def test_user_model_through_registry(spark, sf0001):
 
 
 def test_unknown_model_is_an_error():
-    import pytest
-
     from pricecraft.models import registry
 
     with pytest.raises(KeyError):
         registry.forecaster("no_such_model")
+
+
+def test_log_forest_learns_the_log_of_demand_itself(spark):
+    # Made-up rows: demand depends on the price alone and differs a lot between the two products.
+    rows = [(k % 2, float(k % 2), 200 if k % 2 else 3) for k in range(200)]
+    train = spark.createDataFrame(rows, "sku long, a double, target_4 long")
+    model = pooled.fit(train, "log_forest", inputs=["a"], checkpoint=False)
+    assert model.model.transform(pooled.assembler(["a"]).transform(train)).agg(F.max("prediction")).first()[0] == pytest.approx(np.log1p(200))
+    found = {r["sku"]: r["predicted"] for r in model.predict(train).distinct().collect()}
+    assert found == {0: pytest.approx(3), 1: pytest.approx(200)}
