@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricecraft.config import DECISION_DATE
 from pricecraft.operators.lines import usable_lines
-from pricecraft.operators.price_list import normalize_price_list, with_segments
+from pricecraft.operators.price_list import REQUIRED_COLUMNS, normalize_price_list, with_segments
 from pricecraft.operators.series import pilot_credit_lines, pilot_credit_series
 from pricecraft.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def national(spark: SparkSession, data_dir: str, checkpoint: bool = False) -> Da
     With ``checkpoint`` it is computed once and stored in the shared
     checkpoint folder, for jobs that use it in several places.
     """
-    out = with_segments(normalize_price_list(read_table(spark, data_dir, "price_list")))
+    out = with_segments(normalize_price_list(read_table(spark, data_dir, "price_list", REQUIRED_COLUMNS)))
     if checkpoint:
         from pricecraft.session import ensure_checkpoint_dir
 

@@ -13,7 +13,7 @@ from pricecraft.functions.frames import full_frame, series_window
 from pricecraft.functions.prices import ceil_non_negative, half_even
 from pricecraft.models import linear, pooled, registry
 from pricecraft.models.frame import inputs_complete, model_frame, scoring_rows, series_frame, split_frame, training_rows
-from pricecraft.operators.price_list import normalize_price_list, price_grid
+from pricecraft.operators.price_list import REQUIRED_COLUMNS, normalize_price_list, price_grid
 from pricecraft.operators.products import rejected_requests, resolve_requests
 from pricecraft.operators.series import pilot_credit_lines, pilot_tender_series, requested_credit_series
 from pricecraft.plans import common
@@ -280,7 +280,7 @@ def price_scenarios_for(f: DataFrame, grid: DataFrame, decision: dt.date = DECIS
 
 
 def _scenarios(spark: SparkSession, data_dir: str, f: DataFrame) -> DataFrame:
-    grid = price_grid(normalize_price_list(read_table(spark, data_dir, "price_list")))
+    grid = price_grid(normalize_price_list(read_table(spark, data_dir, "price_list", REQUIRED_COLUMNS)))
     return price_scenarios_for(f, grid).where(inputs_complete())
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricecraft.config import DEFAULT_RULES
 from pricecraft.operators import pricing, sheets
-from pricecraft.operators.price_list import fallback_prices as fallback_rows
+from pricecraft.operators.price_list import REQUIRED_COLUMNS, fallback_prices as fallback_rows
 from pricecraft.operators.price_list import normalize_price_list, price_grid as grid_rows, with_segments
 from pricecraft.plans import common
 from pricecraft.sources.curves import scan_curves
@@ -42,7 +42,7 @@ def price_list_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_price_segments(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Segments from approximate decile edges (rank error at most 1/accuracy)."""
-    prices = normalize_price_list(read_table(spark, data_dir, "price_list"))
+    prices = normalize_price_list(read_table(spark, data_dir, "price_list", REQUIRED_COLUMNS))
     return with_segments(prices, approx_accuracy=accuracy).select("sku", "national_credit", "segment")
 
 
@@ -83,11 +83,11 @@ def max_demand_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fallback_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fallback_rows(normalize_price_list(read_table(spark, data_dir, "price_list")))
+    return fallback_rows(normalize_price_list(read_table(spark, data_dir, "price_list", REQUIRED_COLUMNS)))
 
 
 def price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grid_rows(normalize_price_list(read_table(spark, data_dir, "price_list")))
+    return grid_rows(normalize_price_list(read_table(spark, data_dir, "price_list", REQUIRED_COLUMNS)))
 
 
 def recommend_prices(spark: SparkSession, data_dir: str, model: str = PRODUCTION_MODEL) -> DataFrame:

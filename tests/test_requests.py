@@ -1,15 +1,17 @@
-"""Forecasts at the level of a request, and what is known on decision days, on hand-worked rows."""
+"""Forecasts at the level of a request, what is known on decision days, and required price columns."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricecraft.models.frame import inputs_complete
 from pricecraft.operators.decisions import decision_contexts
 from pricecraft.operators.series import pilot_credit_series, requested_credit_series
-from pricecraft.plans import common, model_jobs
+from pricecraft.plans import common, model_jobs, pricing_jobs
+from pricecraft.sources.tables import table_path
 
 LINES = (
     "sku long, ds date, cohort string, credit_units long, credit_price double, cash_price double,"
@@ -69,3 +71,9 @@ def test_decision_day_rows_have_all_inputs(spark, sf0001):
     rows = model_jobs.model_frame_split(spark, sf0001)
     assert rows.where("split = 'score'").count() > 0 and rows.where(~inputs_complete()).isEmpty()
     assert rows.where("split = 'train' and target_4 is null").isEmpty()
+
+
+def test_price_list_without_its_price_column_fails(spark, sf0001, tmp_path):
+    spark.read.parquet(table_path(sf0001, "price_list")).drop("credit_offer_price").write.parquet(table_path(str(tmp_path), "price_list"))
+    with pytest.raises(ValueError, match="credit_offer_price"):
+        pricing_jobs.price_list_segments(spark, str(tmp_path))
