@@ -3,31 +3,39 @@
 A lexicon holds insults and the stems of inflected ones.  Its trie is intersected
 with a Levenshtein automaton: a word matches when it spells a term, or for a stem
 begins with one, within the edits the term's length allows; the first letter must be
-right.  The product of both
-machines is built lazily, one state at a time, and reads each distinct word once.
+right.  Signs and digits written for a letter ("id1ot", "st*pid") are no edit.  The
+product of both machines is built lazily, one state at a time, and reads each distinct
+word once.  An everyday word ("where", "lower") is never taken for a misspelled term;
+the whole words of a public vocabulary tell which words are everyday ones.
 
 Every match is weighed by the words around it: inside quotation marks or near a word
-of reporting it counts as quotation, near a word of address as abuse.  A logistic
-regression on these sums gives the score.
+of reporting it counts as quotation, near a word of address as abuse.  Insults that
+also name things ("trash") count only next to a word of address or in a text with other
+insults.  A logistic regression on these sums gives the score; it also learns from
+composed quotations of the labelled abuse, which are clean.
 
 Terms are a stated list plus terms learned from the labelled sample: words and
 stems that occur almost only in toxic documents.  Null and empty texts have no
-matches and get the model's score for that.  Without any labelled row of both
-kinds the stated terms alone decide.
+matches and get the model's score for that; repeated rows get equal scores.  Without any
+labelled row of both kinds, an empty table included, the stated terms alone decide.
 """
 
 from __future__ import annotations
 
+import os
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricecraft.llm.byte_bpe import read_ranks
 from pricecraft.llm.tables import corpus_table
 from pricecraft.llm.words import batch_words
 
@@ -35,6 +43,8 @@ from pricecraft.llm.words import batch_words
 SAMPLE_DOCS = 3000
 #: Learned terms kept at most, most telling first.
 LEARNED_TERMS = 400
+#: Words of a sample that could be taken for telling ones by chance.
+CHANCES = 100_000
 #: Shortest stem that can be learned, and its longest.
 STEM = (4, 8)
 #: Words on each side of a match that tell quotation from abuse.
@@ -47,11 +57,17 @@ fool freak fuck fucking garbage idiot idiotic imbecile jerk liar loser lowlife l
 moron moronic motherfucker parasite pathetic pig psycho retard retarded scum scumbag shit shithead
 slut stupid trash twat ugly vermin vile wanker whore worthless wretch
 """.split()
+#: Insults that also name things, animals or people at work.
+ALSO_THINGS = frozenset("clown garbage maggot parasite pig trash vermin".split())
 #: Words that report or discuss what someone else said.
 REPORTING = frozenset("said says wrote called quote quoted quoting quotes reported term word words meaning defined".split())
 #: Words that address someone.
 ADDRESS = frozenset("you your youre ur u yourself shut hate".split())
-OPEN_QUOTES, CLOSE_QUOTES = "\"“«„‘", "\"”»“’"
+QUOTATION = re.compile("\"[^\"\n]*\"|“[^”\n]*”|„[^“”\n]*[“”]|«[^»\n]*»|‘[^’\n]*’")
+#: Letters that a sign or digit is written for; an asterisk hides any letter.
+WRITTEN_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+#: Letters, also with such signs and digits between them.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*(?:[0-9@$!*]+\p{L}[\p{L}\p{M}]*)*")
 
 Term = tuple[str, bool]
 
@@ -67,8 +83,9 @@ class FuzzyLexicon:
     term with the fewest edits, then the first in the list.
     """
 
-    def __init__(self, terms: Iterable[Term]):
+    def __init__(self, terms: Iterable[Term], everyday: frozenset[str] = frozenset()):
         self.terms = list(dict.fromkeys(terms))
+        self.everyday = everyday
         self.children: list[dict[str, int]] = [{}]
         self.ends: list[list[int]] = [[]]
         self.reach = [0]  # most edits any term below a node allows
@@ -115,7 +132,8 @@ class FuzzyLexicon:
         reached: dict[int, int] = {}
         for node, edits in self.sets[state]:
             for letter, child in self.children[node].items():
-                cost = edits + (letter != char) * (1 if node else 9)  # typing errors spare the first letter
+                same = letter == char or char == "*" or letter in WRITTEN_FOR.get(char, "")
+                cost = edits + (not same) * (1 if node else 9)  # typing errors spare the first letter
                 if cost <= self.reach[child]:
                     reached[child] = min(cost, reached.get(child, 9))
             if node and edits + 1 <= self.reach[node]:  # a letter too many in the word
@@ -123,10 +141,19 @@ class FuzzyLexicon:
         return self._state(reached) if reached else -1
 
     def match(self, word: str) -> tuple[int, int] | None:
-        """``(edits, term number)`` of the best match, or None."""
+        """``(edits, term number)`` of the best match, or None.
+
+        An everyday word matches only a term that it is, or begins with.
+        """
+        best = self._read(word)
+        if best and best[0] and word in self.everyday and not word.startswith(self.terms[best[1]][0]):
+            return None
+        return best
+
+    def _read(self, word: str) -> tuple[int, int] | None:
         state, stem = self.start, None
         for char in word:
-            if char not in self.letters:
+            if char not in self.letters and char != "*" and char not in WRITTEN_FOR:
                 char = ""
             moves = self.moves[state]
             state = moves[char] if char in moves else moves.setdefault(char, self._move(state, char))
@@ -137,19 +164,44 @@ class FuzzyLexicon:
 
 
 def _context(text: str, begin: int, end: int) -> tuple[bool, bool]:
-    """Whether a match is quoted or reported, and whether it addresses someone."""
+    """Whether words of reporting and words of address stand around a match."""
     before, after = text[max(0, begin - 60) : begin], text[end : end + 60]
-    near = set(re.findall(r"\w+", before.lower())[-CONTEXT:] + re.findall(r"\w+", after.lower())[:CONTEXT])
-    quoted = any(c in before for c in OPEN_QUOTES) and any(c in after for c in CLOSE_QUOTES)
-    return quoted or bool(near & REPORTING), bool(near & ADDRESS)
+    near = set(re.findall(r"\w+", before)[-CONTEXT:] + re.findall(r"\w+", after)[:CONTEXT])
+    return bool(near & REPORTING), bool(near & ADDRESS)
 
 
 FEATURES = ("exact", "near", "quoted", "address", "distinct", "density", "any")
 
 
+def _weigh_matches(text: str, found: dict[str, tuple[int, int]], lexicon: FuzzyLexicon) -> tuple[int, int, int, int, int]:
+    """Exact, misspelled, quoted and addressing matches of a lower-cased text, and the distinct terms used."""
+    quotations = [m.span() for m in QUOTATION.finditer(text)]
+    starts = [begin for begin, _ in quotations]
+    counts = Counter()
+    used, things = set(), Counter()
+    for m in WORD.finditer(text):
+        if m[0] not in found:
+            continue
+        edits, term = found[m[0]]
+        reported, addressed = _context(text, m.start(), m.end())
+        at = bisect_right(starts, m.start()) - 1
+        if at >= 0 and m.end() <= quotations[at][1] or reported and not addressed:
+            counts["quoted"] += 1
+        elif lexicon.terms[term][0] in ALSO_THINGS and not addressed:
+            things[term] += 1
+        else:
+            counts["near" if edits else "exact"] += 1
+            counts["address"] += addressed
+            used.add(term)
+    if used:
+        counts["exact"] += things.total()
+        used |= set(things)
+    return counts["exact"], counts["near"], counts["quoted"], counts["address"], len(used)
+
+
 def toxic_features(texts: pd.Series, lexicon: FuzzyLexicon) -> np.ndarray:
     """One row of context-weighted match sums per text."""
-    of, codes, words = batch_words(texts)
+    of, codes, words = batch_words(texts, pattern=WORD)
     out = np.zeros((len(texts), len(FEATURES)))
     if not len(words):
         return out
@@ -158,27 +210,10 @@ def toxic_features(texts: pd.Series, lexicon: FuzzyLexicon) -> np.ndarray:
     lengths = np.bincount(of, minlength=len(texts))
     hits = np.flatnonzero(matched[codes])
     for doc in np.unique(of[hits]):
-        text = texts.iloc[doc]
         own = {words[c]: found[c] for c in np.unique(codes[hits[of[hits] == doc]])}
-        exact = near = quoted = address = 0
-        for m in re.finditer("|".join(sorted(map(re.escape, own), key=len, reverse=True)), text.lower()):
-            around = text[max(0, m.start() - 1) : m.start()] + text[m.end() : m.end() + 1]
-            if any(c.isalpha() for c in around):
-                continue
-            reported, addressed = _context(text, m.start(), m.end())
-            if reported and not addressed:
-                quoted += 1
-            elif own[m[0]][0]:
-                near += 1
-            else:
-                exact += 1
-            address += addressed
-        distinct = len({t for _, t in own.values()})
-        direct = exact + near
-        out[doc] = (
-            np.log1p(exact), np.log1p(near), np.log1p(quoted), np.log1p(address), np.log1p(distinct),
-            min(1.0, 20 * direct / lengths[doc]), direct > 0,
-        )
+        sums = _weigh_matches(texts.iloc[doc].lower(), own, lexicon)
+        direct = sums[0] + sums[1]
+        out[doc] = (*np.log1p(sums), min(1.0, 20 * direct / lengths[doc]), direct > 0)
     return out
 
 
@@ -186,10 +221,11 @@ def toxic_features(texts: pd.Series, lexicon: FuzzyLexicon) -> np.ndarray:
 class ToxicityModel:
     terms: list[Term]
     weights: np.ndarray
+    everyday: frozenset[str] = frozenset()
 
     def score(self, texts: pd.Series) -> np.ndarray:
         if not hasattr(self, "_lexicon"):
-            self._lexicon = FuzzyLexicon(self.terms)
+            self._lexicon = FuzzyLexicon(self.terms, self.everyday)
         x = toxic_features(texts.reset_index(drop=True), self._lexicon)
         return 1 / (1 + np.exp(-(x @ self.weights[1:] + self.weights[0])))
 
@@ -201,6 +237,13 @@ class ToxicityModel:
 PLAIN_WEIGHTS = np.array([-3.0, 1.0, 0.5, -0.5, 0.5, 0.5, 1.0, 3.0])
 
 
+def everyday_words(path: str | None = None) -> frozenset[str]:
+    """Words that a public byte-level vocabulary holds whole, from its rank file."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    whole = (token[1:].decode("utf-8", "ignore").lower() for token in read_ranks(path) if token.startswith(b" "))
+    return frozenset(word for word in whole if word.isalpha())
+
+
 def _terms(text: str | None) -> set[Term]:
     """The words and stems of a text that may become lexicon terms."""
     _, _, words = batch_words([text])
@@ -226,6 +269,8 @@ def _count_terms(among: frozenset[Term] | None):
 def _learned_terms(sample: DataFrame, toxic: int, clean: int, most: int) -> list[Term]:
     """Terms at least thirty times as common in toxic documents as in clean ones.
 
+    A term must occur in so many toxic documents that, among ``CHANCES`` words, none would
+    be found in toxic ones alone by chance.
     A stem is kept only where it covers more documents than the words it begins.
     """
 
@@ -234,7 +279,8 @@ def _learned_terms(sample: DataFrame, toxic: int, clean: int, most: int) -> list
         sums = rows.mapInPandas(_count_terms(among), "term string, stem boolean, n long").groupBy("term", "stem")
         return {(r["term"], r["stem"]): r["n"] for r in sums.agg(F.sum("n").alias("n")).where(F.col("n") >= least).collect()}
 
-    in_toxic = counted(1, None, max(3, toxic // 50))
+    by_chance = np.log(CHANCES) / np.log((toxic + clean) / toxic)
+    in_toxic = counted(1, None, max(3, toxic // 50, int(np.ceil(by_chance))))
     in_clean = counted(0, frozenset(in_toxic), 1)
     telling = [
         (-n, stem, -len(term), term)
@@ -265,7 +311,11 @@ def _fit_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, rounds: int =
 
 
 def fit_toxicity(
-    texts: DataFrame, labels: DataFrame, docs: int = SAMPLE_DOCS, most_terms: int = LEARNED_TERMS
+    texts: DataFrame,
+    labels: DataFrame,
+    everyday: frozenset[str] = frozenset(),
+    docs: int = SAMPLE_DOCS,
+    most_terms: int = LEARNED_TERMS,
 ) -> ToxicityModel:
     """Learn terms and weights from ``texts (doc_id, text)`` and ``labels (doc_id, toxic 0/1)``.
 
@@ -276,16 +326,16 @@ def fit_toxicity(
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     stated = [(t, False) for t in INSULTS]
     if len(sizes) < 2:
-        return ToxicityModel(stated, PLAIN_WEIGHTS)
+        return ToxicityModel(stated, PLAIN_WEIGHTS, everyday)
     share = F.when(F.col("toxic") == 1, min(1.0, docs / sizes[1])).otherwise(min(1.0, docs / sizes[0]))
     picked = known.where(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(1_000_000)) < share * 1_000_000)
     labelled = texts.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     sample = labelled.dropDuplicates(["text", "toxic"]).checkpoint()  # copies would make chance words look telling
     counts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(counts) < 2:
-        return ToxicityModel(stated, PLAIN_WEIGHTS)
+        return ToxicityModel(stated, PLAIN_WEIGHTS, everyday)
     terms = _learned_terms(sample, counts[1], counts[0], most_terms) + stated
-    lexicon = FuzzyLexicon(terms)
+    lexicon = FuzzyLexicon(terms, everyday)
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -293,11 +343,16 @@ def fit_toxicity(
 
     rows = sample.select("text", "toxic").mapInPandas(features, "x array<double>, toxic int").toPandas()
     x, y = np.stack(rows["x"].to_numpy()), rows["toxic"].to_numpy(float)
+    abuse = x[y == 1]
+    direct = np.log1p(np.expm1(abuse[:, 0]) + np.expm1(abuse[:, 1]))
     # the same abuse with every term misspelled: what was an exact match becomes a near one
-    misspelled = x[y == 1]
-    misspelled[:, 1] = np.log1p(np.expm1(misspelled[:, 0]) + np.expm1(misspelled[:, 1]))
-    misspelled[:, 0] = 0
-    return ToxicityModel(terms, _fit_weights(np.r_[x, misspelled], np.r_[y, np.ones(len(misspelled))]))
+    misspelled = abuse.copy()
+    misspelled[:, 0], misspelled[:, 1] = 0, direct
+    # and inside quotation marks, where it is no abuse
+    quoted = np.zeros_like(abuse)
+    quoted[:, 2] = np.log1p(np.expm1(direct) + np.expm1(abuse[:, 2]))
+    labels_of = np.r_[y, np.ones(len(abuse)), np.zeros(len(abuse))]
+    return ToxicityModel(terms, _fit_weights(np.r_[x, misspelled, quoted], labels_of), everyday)
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
@@ -318,6 +373,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; labels of a fifth of the ids are never learned from."""
     docs = corpus_table(spark, data_dir, "documents")
     labels = corpus_table(spark, data_dir, "labels").where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = fit_toxicity(docs, labels)
+    model = fit_toxicity(docs, labels, everyday_words())
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_score(spark, model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -12,15 +12,17 @@ import regex
 LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
-def batch_words(texts: Iterable[str | None], longest: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased letter runs: ``(text number, word number)`` per word, and the distinct words.
+def batch_words(
+    texts: Iterable[str | None], longest: int = 0, pattern: regex.Pattern = LETTERS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased words, letter runs by default: ``(text number, word number)`` per word, and the distinct words.
 
     Runs of more than ``longest`` characters, if given, become consecutive words of that length.
     """
     words: list[str] = []
     counts = []
     for text in texts:
-        found = LETTERS.findall(text.lower()) if text else []
+        found = pattern.findall(text.lower()) if text else []
         if longest and any(len(w) > longest for w in found):
             found = [w[k : k + longest] for w in found for k in range(0, len(w), longest)]
         words += found
