@@ -9,8 +9,10 @@ from html import unescape
 
 import numpy as np
 
-#: Elements whose content is never page text.
-RAW = "script style noscript template textarea title svg iframe object select".split()
+#: Elements that hold characters, not markup, up to their closing tag or the end of the page.
+RAW = "script style textarea title iframe".split()
+#: Elements whose content is markup but never page text.
+HIDDEN = frozenset("noscript template svg object select".split())
 #: Elements that do not end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp small "
@@ -24,8 +26,8 @@ CLOSES |= {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"),
 SCOPE = frozenset("ul ol dl table article section div main body".split())
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW) + r")\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(" + "|".join(RAW) + r")(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*\"[^\"]*\"|=\s*'[^']*'|=)*+)(?:>|\Z)|<[!?][^>]*>",
     re.S | re.I,
 )
 NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -34,7 +36,7 @@ PATH_SIZE, WORD_SIZE = 96, 24
 FEATURES = PATH_SIZE + WORD_SIZE + 6
 
 
-@dataclass
+@dataclass(slots=True)
 class Block:
     path: tuple[str, ...]
     text: str
@@ -47,28 +49,51 @@ def _names(tag: str, attributes: str) -> tuple[str, ...]:
 
 
 def read_blocks(html: str) -> list[Block]:
-    """Blocks with text, in page order; references are decoded and white space is single."""
+    """Blocks with text, in page order; references are decoded and white space is single.
+
+    A hidden element ends at its own tag if that closes itself, else at its closing tag or
+    at the end of the element around it.
+    """
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
+    paths: dict[tuple[str, ...], tuple[str, ...]] = {}
     linked = links = at = 0
+    hidden: list[str] = []  # the open hidden element and the elements open inside it
 
     def finish():
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(tuple(n for _, names in stack for n in names), text, min(linked, len(text))))
+            path = tuple(n for _, names in stack for n in names)
+            blocks.append(Block(paths.setdefault(path, path), text, min(linked, len(text))))
         parts.clear()
         linked = 0
 
     for m in TOKEN.finditer(html):
-        if m.start() > at:
+        if m.start() > at and not hidden:
             parts.append(html[at : m.start()])
             linked += (m.start() - at) * (links > 0)
         at = m.end()
         tag = (m[3] or "").lower()
         if not tag:
             continue
+        if hidden:
+            if not m[2]:
+                if tag not in VOID and not m[4].endswith("/"):
+                    hidden.append(tag)
+                continue
+            if tag in hidden:
+                while hidden.pop() != tag:
+                    pass
+                continue
+            if all(t != tag for t, _ in stack):
+                continue
+            hidden.clear()
+        if tag in HIDDEN:
+            if not m[2] and not m[4].endswith("/"):
+                hidden.append(tag)
+            continue
         if tag == "a":
             links = 0 if m[2] else 1
         if tag in INLINE:
@@ -90,7 +115,8 @@ def read_blocks(html: str) -> list[Block]:
                 break
         if tag not in VOID:
             stack.append((tag, _names(tag, m[4])))
-    parts.append(html[at:])
+    if not hidden:
+        parts.append(html[at:])
     finish()
     return blocks
 
@@ -99,11 +125,12 @@ def _slot(name: str, size: int) -> int:
     return zlib.crc32(name.encode()) % size
 
 
-def block_features(blocks: list[Block]) -> np.ndarray:
-    """Hashed tag path, hashed words and a few counts for each block of a page."""
-    out = np.zeros((len(blocks), FEATURES), np.float32)
-    for k, block in enumerate(blocks):
-        row = out[k]
+def block_features(blocks: list[Block], begin: int = 0, end: int | None = None) -> np.ndarray:
+    """Hashed tag path, hashed words and a few counts for the blocks ``begin`` to ``end`` of a page."""
+    some = blocks[begin:end]
+    out = np.zeros((len(some), FEATURES), np.float32)
+    for k, block in enumerate(some, begin):
+        row = out[k - begin]
         for name in block.path:
             row[_slot(name, PATH_SIZE)] = 1
         words = block.text.lower().split()

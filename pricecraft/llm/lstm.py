@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 
@@ -28,29 +30,32 @@ class SequenceLabeller:
         self.weights["o"] = rng.normal(0, 0.1, 2 * hidden).astype(np.float32)
         self.weights["ob"] = np.zeros(1, np.float32)
 
-    def _run(self, x: np.ndarray, mask: np.ndarray, side: str):
-        """States of one direction; ``x`` is [time, sequence, input], ``mask`` 0 after the end."""
+    def _run(self, x: np.ndarray, mask: np.ndarray, side: str, start=None, tape: list | None = None):
+        """States of one direction and its last state; ``x`` is [time, sequence, input], ``mask`` 0 after the end.
+
+        ``start`` is the state to go on from.  Training passes a ``tape`` that records every step.
+        """
         w, n = self.weights, self.hidden
         steps, batch, _ = x.shape
-        h = c = np.zeros((batch, n), np.float32)
+        h, c = start or (np.zeros((batch, n), np.float32),) * 2
         projected = x @ w[side + "x"] + w[side + "b"]
-        states, tape = np.zeros((steps, batch, n), np.float32), []
+        states = np.zeros((steps, batch, n), np.float32)
         for t in range(steps) if side == "f" else range(steps - 1, -1, -1):
             gates = projected[t] + h @ w[side + "h"]
             i, f, o = (_sigmoid(gates[:, k * n : (k + 1) * n]) for k in range(3))
             g = np.tanh(gates[:, 3 * n :])
             new = f * c + i * g
             out = np.tanh(new)
-            tape.append((t, i, f, o, g, c, out, h))
+            if tape is not None:
+                tape.append((t, i, f, o, g, c, out, h))
             m = mask[t][:, None]
             h, c = m * o * out + (1 - m) * h, m * new + (1 - m) * c
             states[t] = h
-        return states, tape
+        return states, (h, c)
 
-    def _predict(self, x: np.ndarray, mask: np.ndarray):
-        runs = [self._run(x, mask, side) for side in "fb"]
-        both = np.concatenate([r[0] for r in runs], axis=2)
-        return _sigmoid(both @ self.weights["o"] + self.weights["ob"]), both, [r[1] for r in runs]
+    def _predict(self, x: np.ndarray, mask: np.ndarray, tapes: tuple = (None, None)):
+        both = np.concatenate([self._run(x, mask, side, tape=tape)[0] for side, tape in zip("fb", tapes)], axis=2)
+        return _sigmoid(both @ self.weights["o"] + self.weights["ob"]), both
 
     @staticmethod
     def _pad(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -71,14 +76,27 @@ class SequenceLabeller:
             while len(some) > 1 and len(rows[some[-1]]) * len(some) > 50_000:
                 some = some[: len(some) // 2]
             at += len(some)
-            p, _, _ = self._predict(*self._pad([rows[k] for k in some]))
+            p, _ = self._predict(*self._pad([rows[k] for k in some]))
             for column, k in enumerate(some):
                 out[k] = p[: len(rows[k]), column]
         return out
 
+    def predict_long(self, part: Callable[[int, int], np.ndarray], length: int, size: int = 4096) -> np.ndarray:
+        """As ``predict`` for one sequence, given in parts, so that only one part is in memory."""
+        total, n = np.full(length, self.weights["ob"][0]), self.hidden
+        starts = range(0, length, size)
+        for side, order, out in (("f", starts, self.weights["o"][:n]), ("b", reversed(starts), self.weights["o"][n:])):
+            state = None
+            for at in order:
+                x = part(at, at + size)[:, None]
+                states, state = self._run(x, np.ones(x.shape[:2], np.float32), side, state)
+                total[at : at + size] += states[:, 0] @ out
+        return _sigmoid(total)
+
     def _gradients(self, x, mask, y) -> dict[str, np.ndarray]:
         w, n = self.weights, self.hidden
-        p, both, tapes = self._predict(x, mask)
+        tapes: tuple[list, list] = ([], [])
+        p, both = self._predict(x, mask, tapes)
         error = (p - y) * mask / mask.sum()
         grads = {k: np.zeros_like(v) for k, v in w.items()}
         grads["o"], grads["ob"] = np.einsum("tb,tbh->h", error, both), np.array([error.sum()], np.float32)

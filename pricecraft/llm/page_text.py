@@ -6,12 +6,15 @@ block is judged by the whole page around it.
 
 The labeller is trained on pages composed for the purpose: text of a bounded sample
 of the given pages is laid out in many common page designs, whose article blocks are
-known.  Null and empty pages give empty text.
+known.  Null and empty pages give empty text, repeated rows equal texts and an empty table
+no rows.  A very long page is read in parts that hand on the state of the network, with
+the same result.
 """
 
 from __future__ import annotations
 
 import random
+from functools import partial
 from html import escape
 
 import numpy as np
@@ -26,6 +29,8 @@ from pricecraft.llm.tables import corpus_table
 #: Pages whose text the composed training pages are written with.
 SAMPLE_PAGES = 300
 TRAINING_PAGES = 1500
+#: Pages with more blocks are read in parts.
+LONG_PAGE = 10_000
 
 #: Containers of an article in common page designs.
 ARTICLE = """
@@ -132,12 +137,12 @@ def train_labeller(texts: list[str], pages: int = TRAINING_PAGES, seed: int = 5)
 
 def main_texts(pages: list[str | None], labeller: SequenceLabeller) -> list[str]:
     blocks = [read_blocks(html) if html else [] for html in pages]
-    filled = [k for k, b in enumerate(blocks) if b]
-    out = [""] * len(pages)
-    if filled:
-        for k, p in zip(filled, labeller.predict([block_features(blocks[k]) for k in filled])):
-            out[k] = "\n\n".join(b.text for b, share in zip(blocks[k], p) if share >= 0.5)
-    return out
+    short = [k for k, b in enumerate(blocks) if 0 < len(b) <= LONG_PAGE]
+    shares = dict(zip(short, labeller.predict([block_features(blocks[k]) for k in short]))) if short else {}
+    for k, page in enumerate(blocks):
+        if len(page) > LONG_PAGE:
+            shares[k] = labeller.predict_long(partial(block_features, page), len(page))
+    return ["\n\n".join(b.text for b, share in zip(page, shares.get(k, ())) if share >= 0.5) for k, page in enumerate(blocks)]
 
 
 def extract_text(spark: SparkSession, html: Column, labeller: SequenceLabeller) -> Column:

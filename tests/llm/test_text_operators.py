@@ -26,6 +26,7 @@ from pricecraft.llm import (
     vector_dedup,
 )
 from pricecraft.llm.html_blocks import read_blocks
+from pricecraft.llm.lstm import SequenceLabeller
 from pricecraft.llm.template import TemplateError, compile_template
 from pricecraft.llm.words import batch_words
 from pricecraft.session import ship_package
@@ -212,7 +213,19 @@ def test_toxicity_of_held_out_documents(spark, sf001):
     labels = spark.read.parquet(os.path.join(sf001, "labels.parquet"))
     found = toxicity.document_toxicity(spark, sf001).where("held_out").join(labels, "doc_id").where("toxic is not null")
     rows = found.collect()
-    assert np.mean([r["toxic"] == r["predicted"] for r in rows]) > 0.88
+    assert np.mean([r["predicted"] for r in rows if r["toxic"]]) > 0.7  # answering "clean" throughout finds none
+    assert np.mean([r["predicted"] for r in rows if not r["toxic"]]) < 0.03
+
+
+def test_toxicity_of_everyday_sentences(spark, sf001):
+    # Made-up sentences: everyday words near or equal to insults, insults, and the same insults quoted.
+    docs, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
+    model = toxicity.fit_toxicity(docs, labels, toxicity.everyday_words())
+    clean = ["Where do you live?", "Lower the crown.", "The trash and garbage are collected on Monday.", "", None]
+    abuse = ["You are an idiot.", "you id1ot", "What a st*pid man", "You are trash."]
+    quoted = ['She wrote "you are an idiot" in the letter.', "The word idiot comes from Greek."]
+    assert model.score(pd.Series(clean + quoted)).max() < 0.5
+    assert model.score(pd.Series(abuse)).min() >= 0.5
 
 
 def test_fuzzy_lexicon_equals_edit_distance():
@@ -243,6 +256,29 @@ def test_main_text_of_a_made_up_page():
     assert page_text.main_texts([html, None, ""], labeller) == ["A title & more\n\nFirst text.\n\nSecond text of the page.", "", ""]
 
 
+@pytest.mark.parametrize(
+    ("html", "texts"),
+    [
+        ('<svg class="i"/><p>one</p>', ["one"]),
+        ("<p>one <svg><path d='M0'/><text>x</text></svg>two</p>", ["one two"]),
+        ("<div><svg><g>x</div><p>one</p>", ["one"]),
+        ("<svg-icon></svg-icon><object-view>one</object-view>", ["one"]),
+        ("<select><option>x</select><template><p>x</p></template><p>one", ["one"]),
+        ("<p title=it's>one</p><p title='a > b'>two</p><p a=\"'\">three</p>", ["one", "two", "three"]),
+        ("<script>if (a < b) '<p>x</p>'</script><p>one<p", ["one"]),
+    ],
+)
+def test_blocks_of_hidden_elements_and_attributes(html, texts):
+    assert [b.text for b in read_blocks(html)] == texts
+
+
+def test_long_pages_are_read_in_parts_with_the_same_result():
+    labeller = SequenceLabeller(5, seed=1)
+    x = np.random.default_rng(2).normal(size=(103, 5)).astype(np.float32)
+    whole = labeller.predict([x])[0]
+    assert np.allclose(labeller.predict_long(lambda begin, end: x[begin:end], len(x), size=10), whole, atol=1e-5)
+
+
 def test_secrets_are_told_from_lookalikes(spark, odd_docs):
     labelled = secrets.labelled_findings(spark, 1600)
     forest = secrets.train_forest(labelled.where("doc_id % 10 < 8"))
