@@ -1,13 +1,15 @@
 """Find credentials in documents; a random forest removes false positives.
 
-Candidates are runs of 16 or more credential characters that hold a digit.  Each is
-described by its length, its changes between character kinds, the share of it that
+Candidates are runs of 16 or more credential characters that hold a digit, and values
+of 6 or more characters that are assigned to a credential word, as in "password = ...".
+Each is described by its length, its changes between character kinds, the share of it that
 common words cover, whether it stands in a path or address, and the words before it.  A
 random forest trained on labelled findings decides which candidates are secrets.
 
-Everything runs as DataFrame expressions and MLlib; documents without candidates cost one
-regular expression.  A value that occurs several times in a document is one finding,
-judged at its first place.  Null and empty texts have no findings.
+Everything runs as DataFrame expressions and MLlib; documents without candidates cost two
+regular expressions.  A value that occurs several times in a document is one finding: it is
+judged at each of its places and keeps the highest score.  Null and empty texts have no
+findings, an empty table gives none, and rows that repeat id and text share theirs.
 """
 
 from __future__ import annotations
@@ -21,7 +23,13 @@ from pyspark.sql import functions as F
 
 from pricecraft.llm.tables import corpus_table
 
-CANDIDATE = r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,200}[0-9])[A-Za-z0-9_+/=-]{16,}"
+CREDENTIAL = r"(?i:passw(?:or)?d|passphrase|pwd|secret|token|credential|(?:api|access|private|secret).?key)"
+ASSIGNED = r"[\"']?\s{0,2}[:=]\s{0,2}[\"']?"
+CANDIDATE = (
+    rf"(?<=[:=\s\"'])(?<={CREDENTIAL}{ASSIGNED})"
+    r"[^\s\"'<>\[\](){},;\\]{5,}[^\s\"'<>\[\](){},;\\.:!?]"
+    r"|(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}={0,2}"
+)
 #: Characters before and after a candidate that count as its surroundings.
 AROUND = 40
 REDACTED = "[SECRET]"
@@ -32,9 +40,11 @@ FINDINGS, TREES, DEPTH = 4000, 30, 8
 WORDS = (
     "the and for with that this from page index image user name file test data main item order number version "
     "release report summary article product section chapter table figure draft final config service system module "
-    "update backup archive photo video audio document example your key token secret here placeholder sample default"
+    "update backup archive photo video audio document example your key token secret here placeholder sample default "
+    "password login required optional string none null true false missing invalid incorrect changed reset enter "
+    "forgot protected value field must not environ getenv request response header expired policy"
 ).split()
-SECRET_WORDS = r"(?i)(token|secret|passw|api.?key|access.?key|auth|credential|private|bearer)\W{0,6}$"
+SECRET_WORDS = r"(?i)(token|secret|passw(or)?d|passphrase|pwd|(api|access|private|secret).?key|auth|credential|private|bearer)\W{0,6}$"
 OTHER_WORDS = r"(?i)(sha\d*|md5|commit|checksum|hash|uuid|etag|digest|revision|build|order|invoice|session|id|ref|isbn|card|iban|phone)\W{0,6}$"
 PLACEHOLDER = r"(?i)example|your|xxxx|placeholder|dummy|sample|changeme|0000000|1234567"
 
@@ -48,6 +58,10 @@ SECRETS = (
     "concat('\"api_key\": \"', substr(r, 1, 32), '\", ')",
     "concat('Authorization: Bearer ', replace(base64(unhex(r)), '=', ''), ' ')",
     "concat('private key ', base64(unhex(r)), ' ')",
+    "concat('password = ', initcap(translate(substr(r, 1, 7), '123456789', 'onrtshlmu')), substr(r, 9, 1), '&', ascii(r) % 10, ' ')",
+    "concat('db_password: ', translate(substr(r, 1, 6), '0123456789', 'uinrtshlmo'), ascii(r) % 10, translate(substr(r, 8, 5), '0123456789', 'uinrtshlmo'), '7 ')",
+    "concat('token = ', translate(substr(r, 1, 28), '0123456789', 'QGHKMWprst'), ' ')",
+    "concat('pwd=', translate(substr(r, 1, 5), '0123456789', 'uinrtshlmo'), '!', substr(translate(r, 'abcdef', '123456'), 9, 3), ' ')",
 )
 #: Made-up strings that look alike but give no access.
 LOOKALIKES = (
@@ -62,21 +76,33 @@ LOOKALIKES = (
     "concat('token = \"xxxxxxxxxxxxxxxx', substr(translate(r, 'abcdef', '000000'), 1, 4), '\" ')",
     "concat('version release-notes-update-', translate(substr(r, 1, 4), 'abcdef', '123456'), '-final ')",
     "concat('section_chapter_table_', translate(substr(r, 1, 2), 'abcdef', '123456'), ' ')",
+    "concat('password: ', element_at(split('required optional incorrect missing changed protected expired invalid', ' '), ascii(r) % 8 + 1), ' ')",
+    "concat('token: ', translate(substr(r, 1, 6 + ascii(r) % 6), '0123456789', 'aeioulnrst'), ' ')",
+    "concat('secret = ', element_at(split('os.environ request.header config.token_value get_secret_value user.password', ' '), ascii(r) % 5 + 1), ' ')",
+    "concat('api_key: string_', translate(substr(r, 1, 5), '0123456789', 'aeioulnrst'), ' ')",
     "concat('iban ', upper(translate(substr(r, 1, 22), 'abcdef', '123456')), ' ')",
 )
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """``doc_id, value, start, before, after`` for every distinct candidate of a document."""
-    found = docs.select("doc_id", "text", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))).alias("value"))
-    start = F.expr("locate(value, text)")
-    return found.select(
+    """``doc_id, text_hash, value, start, before, after`` for every place of a candidate.
+
+    ``start`` is the first place of the value.  The text is cut at its candidates once, and the
+    surroundings of each are taken from the cuts.
+    """
+    cut = docs.select(
         "doc_id",
-        "value",
-        start.alias("start"),
-        F.expr(f"substring(text, greatest(1, locate(value, text) - {AROUND}), least({AROUND}, locate(value, text) - 1))").alias("before"),
-        F.expr(f"substring(text, locate(value, text) + length(value), {AROUND})").alias("after"),
-    )
+        "text",
+        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)).alias("found"),
+        F.split("text", CANDIDATE, -1).alias("between"),
+    ).where(F.size("found") > 0)
+    place = f"""struct(
+        value,
+        locate(value, text) as start,
+        right(concat(coalesce(get(found, i - 1), ''), between[i]), {AROUND}) as before,
+        left(concat(between[i + 1], coalesce(get(found, i + 1), '')), {AROUND}) as after)"""
+    places = cut.select("doc_id", F.xxhash64("text").alias("text_hash"), F.expr(f"explode(transform(found, (value, i) -> {place})) as place"))
+    return places.select("doc_id", "text_hash", "place.*")
 
 
 def _share(pattern: str) -> Column:
@@ -131,20 +157,21 @@ def train_forest(labelled: DataFrame, trees: int = TREES, depth: int = DEPTH) ->
 
 def find_secrets(docs: DataFrame, forest: PipelineModel) -> DataFrame:
     """Every candidate of ``docs (doc_id, text)`` with its ``score`` and verdict ``is_secret``."""
-    described = find_candidates(docs).select("doc_id", "value", "start", *[c.alias(n) for n, c in features().items()])
-    judged = forest.transform(described)
-    score = vector_to_array("probability")[1]
-    return judged.select("doc_id", "value", "start", score.alias("score"), (score >= 0.5).alias("is_secret"))
+    key = ["doc_id", "text_hash", "value", "start"]
+    judged = forest.transform(find_candidates(docs).select(*key, *[c.alias(n) for n, c in features().items()]))
+    found = judged.groupBy(*key).agg(F.max(vector_to_array("probability")[1]).alias("score"))
+    return found.withColumn("is_secret", F.col("score") >= 0.5)
 
 
 def redact_secrets(docs: DataFrame, forest: PipelineModel) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced; no row and no other column changes."""
     found = find_secrets(docs, forest).where("is_secret")
-    by_doc = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("value").alias("_secrets"))
-    longest_first = "array_sort(_secrets, (a, b) -> length(b) - length(a))"
-    text = F.expr(f"aggregate({longest_first}, text, (t, s) -> replace(t, s, '{REDACTED}'))")
-    joined = docs.join(by_doc, docs["doc_id"].eqNullSafe(by_doc["_id"]), "left")
-    return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(text)).select(*docs.columns)
+    by_text = found.groupBy("doc_id", "text_hash").agg(F.collect_set("value").alias("secrets"))
+    same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.xxhash64("d.text") == F.col("s.text_hash"))
+    longest_first = "array_sort(s.secrets, (a, b) -> length(b) - length(a))"
+    text = F.expr(f"coalesce(aggregate({longest_first}, d.text, (t, s) -> replace(t, s, '{REDACTED}')), d.text)")
+    joined = docs.alias("d").join(by_text.alias("s"), same, "left")
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

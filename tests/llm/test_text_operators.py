@@ -292,6 +292,20 @@ def test_secrets_are_told_from_lookalikes(spark, odd_docs):
     texts = {r["score"]: r["text"] for r in secrets.redact_secrets(docs, forest).collect()}
     assert texts == {5: 'token = "[SECRET]" and [SECRET]', 6: "plain words"}
     assert secrets.redact_secrets(odd_docs, forest).count() == len(ODD_TEXTS)
+    # Made-up passwords after credential words, prose after the same words, and a value judged at its second place.
+    lines = {
+        "db_password: hunter2hunter2": "db_password: [SECRET]",
+        "password = Tr0ub4dor&3.": "password = [SECRET].",
+        "token = QpKrWdtGHbMsQfaKprGt": "token = [SECRET]",
+        f"commit {key} and later token = '{key}'": "commit [SECRET] and later token = '[SECRET]'",
+        f"commit {key} and later": f"commit {key} and later",
+        "the password: required": "the password: required",
+        "a secret: nobody knows": "a secret: nobody knows",
+    }
+    docs = spark.createDataFrame([(None, t, 1, 2) for t in lines], "doc_id long, text string, _id int, secrets int")
+    redacted = secrets.redact_secrets(docs, forest)
+    assert redacted.columns == docs.columns
+    assert sorted(r["text"] for r in redacted.collect()) == sorted(lines.values())
 
 
 def test_language_reads_long_runs_whole_and_knows_letters(spark):
