@@ -96,6 +96,30 @@ def test_pricing_run_end_to_end(spark, sf0001):
     assert spark.read.parquet(f"{out}/sheets/price_sheet").count() == listed
 
 
+def test_published_sheet_prices_every_product_inside_its_band(spark, sf001):
+    from pricecraft.plans.pipeline import price_round
+
+    out = _fresh(spark)
+    sheet = price_round(spark, sf001, out).toPandas()
+    national = common.national(spark, sf001).toPandas().set_index("sku")
+    assert sorted(sheet["sku"]) == sorted(national.index)
+    optimized = sheet[sheet["price_source"] == "optimized"].set_index("sku")
+    offer = national["national_credit"].reindex(optimized.index) // 1
+    price = optimized["credit_price"]
+    assert len(optimized) and (price == optimized["cash_price"]).all() and (price < optimized["credit_list"]).all()
+    assert (optimized["band_lo"] * offer <= 100 * price).all() and (100 * price <= optimized["band_hi"] * offer).all()
+    # the chosen option earns the most among the stored ones that the same rules allow
+    curves = read_curve_store(spark, f"{out}/curves").toPandas().set_index("sku").join(optimized[["credit_list", "band_lo", "band_hi"]], how="inner")
+    candidate, offers = curves["credit_price"] // 1, offer.reindex(curves.index)
+    allowed = (candidate < curves["credit_list"]) & (100 * candidate >= curves["band_lo"] * offers) & (100 * candidate <= curves["band_hi"] * offers)
+    best = curves[allowed].groupby(level=0)["revenue"].max() // 1
+    assert (best == optimized["revenue"].reindex(best.index)).all() and len(best) == len(optimized)
+    fallback = sheet[sheet["price_source"] == "fallback"].set_index("sku")
+    offered = national["national_credit"].reindex(fallback.index)
+    assert ((0.97 * offered) // 1).equals(fallback["credit_price"].astype(float).rename("national_credit"))
+    assert fallback[["demand", "revenue"]].isna().all(axis=None)
+
+
 def test_drops_sharing_a_day_keep_all_lines(spark, sf0001):
     raw = read_drops(spark, os.path.join(sf0001, "pos_records.parquet"))
     halves = [raw.where(F.crc32("file_name") % 2 == k) for k in (0, 1)]
