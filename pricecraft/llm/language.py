@@ -31,6 +31,8 @@ SAMPLE_DOCS = 300
 PIECE = 16
 #: Longer runs of letters are scored in consecutive parts of this length.
 WORD = 40
+#: Characters of a batch that are cut into words at a time, which bounds a task's memory.
+TOGETHER = 1_000_000
 ROUNDS = 2
 UNKNOWN = 1e-7
 UNDETERMINED = "und"
@@ -159,7 +161,13 @@ class LanguageModel:
     probability: np.ndarray
 
     def score(self, texts: pd.Series) -> pd.DataFrame:
-        """Best language and its posterior for each text."""
+        """Best language and its posterior for each text; about ``TOGETHER`` characters are in work at a time."""
+        if not len(texts):
+            return self._score(texts)
+        part = texts.str.len().fillna(0).astype("int64").cumsum() // TOGETHER
+        return pd.concat([self._score(some) for _, some in texts.groupby(part.to_numpy())], ignore_index=True)
+
+    def _score(self, texts: pd.Series) -> pd.DataFrame:
         of, codes, words = batch_words(texts, WORD)
         out = pd.DataFrame({"lang": UNDETERMINED, "score": np.zeros(len(texts))})
         if not len(words) or not self.languages:

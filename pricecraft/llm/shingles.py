@@ -9,7 +9,7 @@ import pandas as pd
 
 SHINGLE = 5
 #: Text bytes hashed at a time.
-CHUNK = 2_000_000
+CHUNK = 500_000
 
 #: Lower-cases A-Z and blanks every ASCII byte that is no letter or digit.
 PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
