@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricecraft.config import DECISION_DATE
 from pricecraft.operators import calendars, features, periods
 from pricecraft.operators.decisions import decision_contexts
-from pricecraft.operators.experiment import price_experiment
+from pricecraft.operators.experiment import brand_effects, price_experiment
 from pricecraft.operators.series import pilot_tender_series
 from pricecraft.plans import common
 from pricecraft.sources.tables import read_table
@@ -113,6 +113,14 @@ def price_experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_experiment(common.lines(spark, data_dir, ["pilot", "control"], cols))
 
 
+def brand_cannibalization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: the effect of its own price and of its brand's other prices on its sales."""
+    cols = [
+        "ds", "sku", "cohort", "credit_units", "cash_units", "credit_amount", "cash_amount", "contribution", "credit_price",
+    ]
+    return brand_effects(common.lines(spark, data_dir, ["pilot", "control"], cols), read_table(spark, data_dir, "products"))
+
+
 def price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.price_bounds(common.series(spark, data_dir))
 

@@ -285,3 +285,38 @@ SELECT sku, a.units AS pilot_units, b.units AS control_units, a.revenue AS pilot
   a.contribution AS pilot_contribution, b.contribution AS control_contribution, coalesce(weeks, 0) AS weeks, gap_pct, elasticity
 FROM (FROM totals WHERE cohort = 'pilot') a JOIN (FROM totals WHERE cohort = 'control') b USING (sku) LEFT JOIN weeks USING (sku)
 """
+
+BRAND_CANNIBALIZATION_SQL = f"""
+WITH {LINES_CTE},
+weekly AS (
+  SELECT sku, brand, cohort, date_trunc('week', ds) AS week, avg(credit_price) AS p,
+    sum(coalesce(credit_units, 0) + coalesce(cash_units, 0)) AS u
+  FROM lines JOIN (SELECT sku, brand FROM products) USING (sku) WHERE cohort IN ('pilot', 'control') GROUP BY ALL
+  HAVING u > 0 AND p > 0
+),
+pairs AS (
+  SELECT sku, brand, week, ln(a.u / b.u) AS y, ln(a.p / b.p) AS x
+  FROM (FROM weekly WHERE cohort = 'pilot') a JOIN (FROM weekly WHERE cohort = 'control') b USING (sku, brand, week)
+),
+others AS (
+  SELECT a.sku, a.week, avg(b.x) AS z FROM pairs a JOIN pairs b ON a.brand = b.brand AND a.week = b.week AND a.sku <> b.sku GROUP BY ALL
+),
+used AS (FROM pairs JOIN others USING (sku, week)),
+checked AS (
+  SELECT sku, count(*) AS weeks,
+    weeks >= 8 AND least(max(x) - min(x), max(y) - min(y), max(z) - min(z)) >= 0.001 AND abs(corr(x, z)) <= 0.95 AS fits,
+    regr_slope(z, x) AS zx, regr_intercept(z, x) AS zx0, regr_slope(x, z) AS xz, regr_intercept(x, z) AS xz0
+  FROM used GROUP BY sku
+),
+own AS (SELECT sku, regr_slope(y, x - xz * z - xz0) AS own_effect FROM used JOIN checked USING (sku) WHERE fits GROUP BY sku),
+crossed AS (
+  SELECT sku, regr_slope(y, z - zx * x - zx0) AS cross_effect, sum((z - zx * x - zx0) ** 2) AS free
+  FROM used JOIN checked USING (sku) WHERE fits GROUP BY sku
+),
+errors AS (
+  SELECT sku, own_effect, cross_effect, sqrt(var_pop(y - own_effect * x - cross_effect * z) * count(*) / (count(*) - 3) / any_value(free)) AS cross_error
+  FROM used JOIN own USING (sku) JOIN crossed USING (sku) GROUP BY ALL
+)
+SELECT sku, brand, coalesce(weeks, 0) AS weeks, own_effect, cross_effect, cross_error
+FROM (SELECT DISTINCT sku, brand FROM pairs) LEFT JOIN checked USING (sku) LEFT JOIN errors USING (sku)
+"""
