@@ -49,64 +49,82 @@ def negative_binomial_fit(x: np.ndarray, y: np.ndarray, alpha: float = 1.0, max_
     return beta
 
 
-def _lagged(u: np.ndarray, lags: list[int]) -> np.ndarray:
-    n = len(u)
-    cols = []
-    for lag in lags:
-        col = np.full(n, np.nan)
-        col[lag:] = u[: n - lag]
-        cols.append(col)
-    return np.column_stack(cols)
+def _filter(u: np.ndarray, params: np.ndarray, period: int) -> np.ndarray:
+    """Innovations of columns ``u`` (time, column) under each parameter set.
+
+    A set is (ar, ma, seasonal ar, seasonal ma); the two autoregressive factors are
+    multiplied, and so are the two moving-average ones.  Values before the start are 0.
+    Returns (time, set, column).
+    """
+    ar, ma, sar, sma = params.T[:, :, None]
+    s, n = period, len(u)
+    past = np.concatenate([np.zeros((s + 1, u.shape[1])), u])[:, None, :]
+    shaped = past[s + 1 :] - ar * past[s:-1] - sar * past[1 : n + 1] + ar * sar * past[:n]
+    out = np.zeros((n + s + 1, *shaped.shape[1:]))
+    for t in range(n):
+        out[t + s + 1] = shaped[t] - ma * out[t + s] - sma * out[t + 1] - ma * sma * out[t]
+    return out[s + 1 :]
+
+
+def seasonal_fit(dy: np.ndarray, dx: np.ndarray, period: int, rounds: int = 60) -> tuple[np.ndarray, np.ndarray]:
+    """(ar, ma, seasonal ar, seasonal ma) and regression coefficients of differenced series.
+
+    Minimizes the conditional sum of squared innovations, which is the Gaussian likelihood
+    given the values before the start.  For fixed parameters the regression coefficients
+    are a least-squares fit on the filtered series, so only four numbers are searched, by
+    damped Gauss-Newton steps; ``tanh`` keeps each of them inside (-1, 1).
+    """
+    both = np.column_stack([dy, dx])
+
+    def innovations(z: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        filtered = _filter(both, 0.98 * np.tanh(z), period)
+        betas = [np.linalg.lstsq(filtered[:, k, 1:], filtered[:, k, 0], rcond=None)[0] for k in range(len(z))]
+        return np.array([filtered[:, k, 0] - filtered[:, k, 1:] @ beta for k, beta in enumerate(betas)]), betas
+
+    step, damping = 1e-4, 1e-2
+    z = np.array([0.1, -0.1, 0.1, -0.5])
+    for _ in range(rounds):
+        e, _ = innovations(np.vstack([z, z + step * np.eye(4)]))
+        slope = (e[1:] - e[0]) / step
+        square = slope @ slope.T
+        tries = damping * np.array([0.1, 1.0, 10.0, 100.0, 1e4])
+        moves = np.array([-np.linalg.solve(square + d * (np.diag(np.diag(square)) + 1e-9 * np.eye(4)), slope @ e[0]) for d in tries])
+        candidates = np.clip(z + moves, -4.0, 4.0)
+        sums = np.sum(innovations(candidates)[0] ** 2, axis=1)
+        best, now = int(np.argmin(sums)), float(e[0] @ e[0])
+        if not sums[best] < now:
+            break
+        z, damping = candidates[best], max(tries[best], 1e-8)
+        if now - sums[best] <= 1e-8 * now:
+            break
+    return 0.98 * np.tanh(z), innovations(z[None, :])[1][0]
 
 
 def sarimax_forecast(y: np.ndarray, x: np.ndarray, x_future: np.ndarray, period: int = 7) -> np.ndarray:
     """Forecast ``len(x_future)`` steps of a (1,1,1)x(1,1,1,period) model with regressors.
 
-    Estimated by conditional least squares in the Hannan-Rissanen manner:
-    difference y and x by (1-B)(1-B^s); regress to get the regression
-    coefficients and the noise; estimate innovations with a long
-    autoregression; regress the noise on its own and the innovations' lags
-    (1, s, s+1).  Forecasts run the recursion with future innovations 0 and
-    undo the differences.
+    Both series are differenced by (1-B)(1-B^s) and fitted by :func:`seasonal_fit`.
+    Forecasts run the recursion with future innovations 0 and undo the differences.
     """
     s = period
-    n = len(y)
-    if n < 3 * s + 12:
+    if len(y) < 3 * s + 12:
         raise ValueError("series too short for a seasonal model")
 
     def diff(a):
         d1 = a[1:] - a[:-1]
         return d1[s:] - d1[:-s]
 
-    dy = diff(y)
-    dx = diff(x)
+    dy, dx = diff(y), diff(x)
     keep = np.std(dx, axis=0) > 1e-12
-    dxk = dx[:, keep]
-    beta = np.linalg.lstsq(dxk, dy, rcond=None)[0] if keep.any() else np.zeros(0)
-    u = dy - (dxk @ beta if keep.any() else 0.0)
-    m = min(2 * s + 1, max(len(u) // 4, 1))
-    ar = _lagged(u, list(range(1, m + 1)))
-    ok = ~np.isnan(ar).any(axis=1)
-    phi_long = np.linalg.lstsq(ar[ok], u[ok], rcond=None)[0]
-    e = np.zeros_like(u)
-    e[ok] = u[ok] - ar[ok] @ phi_long
-    lags = [1, s, s + 1]
-    design = np.column_stack([_lagged(u, lags), _lagged(e, lags)])
-    ok = ~np.isnan(design).any(axis=1)
-    coef = np.linalg.lstsq(design[ok], u[ok], rcond=None)[0]
-    if not np.all(np.isfinite(coef)):
-        raise FloatingPointError("seasonal model diverged")
-    # extend the noise and innovations into the future
+    (ar, ma, sar, sma), beta = seasonal_fit(dy, dx[:, keep], s)
+    u = dy - dx[:, keep] @ beta
+    e = list(_filter(u[:, None], np.array([[ar, ma, sar, sma]]), s)[:, 0, 0])
+    u = list(u)
     h = len(x_future)
-    uu = list(u)
-    ee = list(e)
     for _ in range(h):
-        past = [uu[-lag] for lag in lags] + [ee[-lag] for lag in lags]
-        uu.append(float(np.dot(coef, past)))
-        ee.append(0.0)
-    x_all = np.vstack([x, x_future])
-    dx_all = diff(x_all)
-    dy_future = (dx_all[-h:, keep] @ beta if keep.any() else np.zeros(h)) + np.array(uu[-h:])
+        u.append(ar * u[-1] + sar * u[-s] - ar * sar * u[-s - 1] + ma * e[-1] + sma * e[-s] + ma * sma * e[-s - 1])
+        e.append(0.0)
+    dy_future = diff(np.vstack([x, x_future]))[-h:, keep] @ beta + np.array(u[-h:])
     path = list(y)
     for t in range(h):
         path.append(dy_future[t] + path[-1] + path[-s] - path[-s - 1])

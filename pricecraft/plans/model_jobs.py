@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from pricecraft.operators.price_list import REQUIRED_COLUMNS, normalize_price_li
 from pricecraft.operators.products import rejected_requests, resolve_requests
 from pricecraft.operators.series import pilot_credit_lines, pilot_tender_series, requested_credit_series
 from pricecraft.plans import common
+from pricecraft.plans.publish import write_model_comparison
 from pricecraft.session import ensure_checkpoint_dir, new_work_dir, ship_package, task_slots
 from pricecraft.sources.tables import read_table
 
@@ -111,17 +113,30 @@ def forecast_by_series(spark: SparkSession, data_dir: str, model: str = "least_s
     return _forecast(spark, data_dir, model)
 
 
-def uncertainty_scores(train: DataFrame, score: DataFrame, holdout_days: int = 14) -> DataFrame:
-    """Score rows with ``mean`` and ``sigma``: a mean model fitted before a
-    held-out window, and a second model of the squared errors on that window."""
-    last = train.agg(F.max("ds")).scalar()
-    early = train.where(F.col("ds") <= F.date_sub(last, holdout_days))
-    held = train.where(F.col("ds") > F.date_sub(last, holdout_days))
-    mean_model = pooled.fit(early, "gbt_mean")
-    resid = pooled.predict(mean_model, held, "gbt_mean").withColumn(
-        "sq_error", F.pow(F.col("target_4").cast("double") - F.col("predicted"), 2)
-    )
-    spread_model = pooled.fit(resid.drop("predicted"), "gbt_spread", target="sq_error")
+def held_out_errors(train: DataFrame, blocks: int = 3, mean_model: str = "gbt_mean") -> DataFrame:
+    """Training rows with ``sq_error``, the squared error of a model that has not seen their days.
+
+    The days are cut into ``blocks`` equal spans, and each span is predicted by a model
+    fitted on the others, so every row gets an error and none is kept from the final model.
+    """
+    first, last = train.agg(F.min("ds"), F.max("ds")).first()
+    days = (last - first).days + 1
+    block = F.floor(F.date_diff("ds", F.lit(first)) * blocks / days)
+
+    def one(held: int) -> DataFrame:
+        fitted = pooled.fit(train.where(block != held), mean_model, checkpoint=False)
+        return pooled.predict(fitted, train.where(block == held), mean_model)
+
+    with ThreadPoolExecutor(max_workers=blocks) as pool:
+        scored = reduce(DataFrame.unionByName, pool.map(one, range(blocks)))
+    return scored.withColumn("sq_error", F.pow(F.col("target_4").cast("double") - F.col("predicted"), 2)).drop("predicted")
+
+
+def uncertainty_scores(train: DataFrame, score: DataFrame) -> DataFrame:
+    """Score rows with ``mean``, from a model of all training rows, and ``sigma``, from a
+    second model of the squared errors on held-out days."""
+    mean_model = pooled.fit(train, "gbt_mean", checkpoint=False)
+    spread_model = pooled.fit(held_out_errors(train), "gbt_spread", target="sq_error")
     mean = pooled.predict(mean_model, score, "gbt_mean").withColumnRenamed("predicted", "mean")
     spread = pooled.predict(spread_model, mean, "gbt_spread")
     return spread.withColumn("sigma", F.sqrt(F.greatest(F.col("predicted"), F.lit(0.0)))).drop("predicted")
@@ -226,6 +241,22 @@ def backtest_cutoffs(end: dt.date, days: int = 30, calendar: DecisionDays = Deci
     return out
 
 
+def refit(f: DataFrame, cutoff: dt.date, horizon: int, model: str) -> tuple[pooled.FittedDemandModel, DataFrame]:
+    """The model fitted on all history before the cutoff, and its predictions for the cutoff day."""
+    target = f"target_{horizon}"
+    train = f.where((F.col("ds") < F.lit(cutoff - dt.timedelta(days=1))) & F.col(target).isNotNull() & inputs_complete())
+    fitted = pooled.fit(train, model, target, checkpoint=False)
+    scored = pooled.predict(fitted, f.where((F.col("ds") == F.lit(cutoff)) & inputs_complete()), model)
+    result = scored.select(
+        "sku",
+        F.lit(cutoff).alias("cutoff"),
+        F.lit(horizon).alias("horizon"),
+        F.col(target).cast("long").alias("actual"),
+        "predicted",
+    )
+    return fitted, result.checkpoint(eager=True)
+
+
 def walk_forward(f: DataFrame, cutoffs: list[tuple[dt.date, int]], model: str = PRODUCTION_MODEL, workers: int = 8) -> DataFrame:
     """Refit on all history before each cutoff and predict the cutoff day.
 
@@ -233,38 +264,75 @@ def walk_forward(f: DataFrame, cutoffs: list[tuple[dt.date, int]], model: str =
     so one fit's small jobs fill the gaps of another.  ``f`` should be a
     checkpointed frame.
     """
-
-    def one(cutoff: dt.date, horizon: int) -> DataFrame:
-        target = f"target_{horizon}"
-        train = f.where((F.col("ds") < F.lit(cutoff - dt.timedelta(days=1))) & F.col(target).isNotNull())
-        for c in MODEL_INPUTS:
-            train = train.where(F.col(c).isNotNull())
-        day = f.where(F.col("ds") == F.lit(cutoff))
-        for c in MODEL_INPUTS:
-            day = day.where(F.col(c).isNotNull())
-        fitted = pooled.fit(train, model, target, checkpoint=False)
-        scored = pooled.predict(fitted, day, model)
-        result = scored.select(
-            "sku",
-            F.lit(cutoff).alias("cutoff"),
-            F.lit(horizon).alias("horizon"),
-            F.col(target).cast("long").alias("actual"),
-            "predicted",
-        )
-        return result.checkpoint(eager=True)
-
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        parts = list(pool.map(lambda c: one(*c), cutoffs))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return reduce(DataFrame.unionByName, pool.map(lambda c: refit(f, *c, model)[1], cutoffs))
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, end: dt.date = dt.date(2024, 7, 24)) -> DataFrame:
     return walk_forward(frame(spark, data_dir), backtest_cutoffs(end))
 
 
+COMPARED_MODELS = {"demand_forecast": PRODUCTION_MODEL, "forecast_log_forest": "log_forest", "forecast_poisson": "poisson_glm"}
+BASELINE = "weekly_repeat"
+
+
+def compare_on_cutoffs(
+    f: DataFrame, cutoffs: list[tuple[dt.date, int]], models: dict[str, str] = COMPARED_MODELS, workers: int = 8
+) -> tuple[DataFrame, DataFrame]:
+    """Predictions of every model on the same product days, and what the tree models learned.
+
+    Next to the models (shown name -> preset) stands ``weekly_repeat``, which predicts the
+    target of seven days earlier.  Only products and cutoffs with complete inputs, a target
+    and a target seven days earlier are kept, so that all are judged on the same days.
+    Predictions are whole units, at least 0.  Importances are those of each tree model's fit
+    at the latest cutoff.
+    """
+    by_target: dict[int, list[dt.date]] = {}
+    for cutoff, horizon in cutoffs:
+        by_target.setdefault(horizon, []).append(cutoff)
+    week_ago = {f"_ago_{h}": F.lag(f"target_{h}", 7).over(series_window("sku")) for h in by_target}
+    days = f.withColumns(week_ago).where(inputs_complete())
+    known = [
+        days.where(F.col("ds").isin(dates)).select(
+            "sku", F.col("ds").alias("cutoff"), F.col(f"target_{h}").cast("long").alias("actual"), F.col(f"_ago_{h}").alias("ago")
+        )
+        for h, dates in by_target.items()
+    ]
+    pairs = reduce(DataFrame.unionByName, known).dropna(subset=["actual", "ago"]).checkpoint()
+
+    runs = [(name, *cutoff) for name in models for cutoff in cutoffs]
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        fits = list(pool.map(lambda r: refit(f, r[1], r[2], models[r[0]]), runs))
+    scored = [
+        result.select(F.lit(name).alias("model_name"), "sku", "cutoff", "predicted") for (name, *_), (_, result) in zip(runs, fits)
+    ]
+    scored.append(pairs.select(F.lit(BASELINE).alias("model_name"), "sku", "cutoff", F.col("ago").cast("double").alias("predicted")))
+    units = F.greatest(half_even(F.col("predicted")), F.lit(0)).cast("long")
+    predictions = reduce(DataFrame.unionByName, scored).join(pairs.drop("ago"), ["sku", "cutoff"])
+
+    latest = max(cutoffs)[0]
+    learned = [
+        (name, feature, float(value))
+        for (name, cutoff, _), (fitted, _) in zip(runs, fits)
+        if cutoff == latest and pooled.preset(models[name]).kind != "poisson"
+        for feature, value in pooled.feature_importances(fitted)
+    ]
+    importances = f.sparkSession.createDataFrame(learned, "model_name string, feature string, importance double")
+    return predictions.select("model_name", "sku", "cutoff", "actual", units.alias("predicted")), importances
+
+
+def compare_demand_models(
+    spark: SparkSession, data_dir: str, end: dt.date = dt.date(2024, 7, 24), out_dir: str | None = None
+) -> DataFrame:
+    """Demand models ranked by their error on the decision days of the last month.
+
+    Predictions, metrics per product and importances are stored under ``out_dir`` (default:
+    a new folder in the shared checkpoint folder).
+    """
+    predictions, importances = compare_on_cutoffs(frame(spark, data_dir), backtest_cutoffs(end))
+    return write_model_comparison(predictions, importances, out_dir or new_work_dir(spark, "model-comparison"))
+
+
 def price_scenarios_for(f: DataFrame, grid: DataFrame, decision: dt.date = DECISION_DATE) -> DataFrame:
     """The decision-day row of each product once per candidate price.
 

@@ -124,3 +124,67 @@ def test_log_forest_learns_the_log_of_demand_itself(spark):
     assert model.model.transform(pooled.assembler(["a"]).transform(train)).agg(F.max("prediction")).first()[0] == pytest.approx(np.log1p(200))
     found = {r["sku"]: r["predicted"] for r in model.predict(train).distinct().collect()}
     assert found == {0: pytest.approx(3), 1: pytest.approx(200)}
+
+
+def test_seasonal_model_recovers_planted_coefficients():
+    rng = np.random.default_rng(8)
+    n, s, (ar, ma, sar, sma) = 1500, 7, (0.5, 0.3, 0.4, -0.6)
+    e, u = rng.normal(size=n), np.zeros(n)
+    for t in range(s + 1, n):
+        u[t] = ar * u[t - 1] + sar * u[t - s] - ar * sar * u[t - s - 1] + e[t] + ma * e[t - 1] + sma * e[t - s] + ma * sma * e[t - s - 1]
+    x = rng.normal(size=(n, 2))
+    found, beta = per_series.seasonal_fit(u + x @ [2.0, -1.0], x, s)
+    assert found == pytest.approx([ar, ma, sar, sma], abs=0.1)
+    assert beta == pytest.approx([2.0, -1.0], abs=0.1)
+
+
+def _daily_rows(spark, noise, days=160, products=6, seed=3):
+    """Made-up product days whose 4-day demand follows the price, with the given noise."""
+    rng = np.random.default_rng(seed)
+    first, rows = dt.date(2024, 1, 1), []
+    for sku in range(products):
+        for day in range(days):
+            price = float(rng.choice([900, 1000, 1100]))
+            inputs = {c: 0.0 for c in pooled.MODEL_INPUTS} | {"index_d1": price, "age": float(day)}
+            units = int(round(60 - (price - 1000) / 10 + rng.normal(scale=noise)))
+            day_row = {"sku": sku, "ds": first + dt.timedelta(days=day), "target_3": units, "target_4": units, "weight": 1.0}
+            rows.append(day_row | inputs)
+    return spark.createDataFrame(pd.DataFrame(rows)).repartition(4, "sku").checkpoint()
+
+
+def test_uncertainty_band_holds_most_outcomes(spark):
+    f = _daily_rows(spark, noise=5.0)
+    out = model_jobs.uncertainty_forecast(f.where("age < 130"), f.where("age >= 130")).toPandas()
+    inside = ((out.actual >= out.lower) & (out.actual <= out.upper)).mean()
+    assert len(out) == 180 and 0.88 <= inside <= 1.0
+    assert 3.0 < out.sigma.median() < 9.0
+
+
+def test_models_are_compared_on_the_same_days(spark, tmp_path):
+    from pricecraft.plans.publish import write_model_comparison
+
+    f = _daily_rows(spark, noise=1.0)
+    cutoffs = [(dt.date(2024, 5, 28), 3), (dt.date(2024, 5, 31), 4)]
+    # product 0 has no target a week before the first cutoff, so no model is judged on that pair
+    f = f.withColumn("target_3", F.when((F.col("sku") != 0) | (F.col("ds") != "2024-05-21"), F.col("target_3"))).checkpoint()
+    models = {"trees": "log_forest", "curve": "poisson_glm"}
+    ranked = write_model_comparison(*model_jobs.compare_on_cutoffs(f, cutoffs, models), str(tmp_path))
+    found = {r.model_name: r for r in ranked.collect()}
+    assert set(found) == {"trees", "curve", "weekly_repeat"} and {r.n for r in found.values()} == {11}
+    assert found["weekly_repeat"]["rank"] == 3 and found["curve"].mae < 3
+
+    demand = {(r.sku, r.ds): r.target_4 for r in f.collect()}
+    errors = [
+        abs(demand[sku, day] - demand[sku, day - dt.timedelta(days=7)]) for day, _ in cutoffs for sku in range(6) if (sku, day) != (0, cutoffs[0][0])
+    ]
+    assert found["weekly_repeat"].mae == pytest.approx(np.mean(errors))
+    moves = []
+    for sku in range(1, 6):
+        before, now = (demand[sku, day] for day, _ in cutoffs)
+        moves.append(np.sign(now - before) == np.sign(demand[sku, cutoffs[1][0] - dt.timedelta(days=7)] - before))
+    assert found["weekly_repeat"].mda == pytest.approx(np.mean(moves))
+
+    learned = spark.read.parquet(f"{tmp_path}/importances").where("model_name = 'trees'").orderBy(F.desc("importance")).first()
+    assert learned.feature == "index_d1"
+    assert spark.read.parquet(f"{tmp_path}/metrics").count() == 18
+    assert spark.read.parquet(f"{tmp_path}/predictions").count() == 33
