@@ -113,7 +113,7 @@ def forecast_by_series(spark: SparkSession, data_dir: str, model: str = "least_s
     return _forecast(spark, data_dir, model)
 
 
-def held_out_errors(train: DataFrame, blocks: int = 3, mean_model: str = "gbt_mean") -> DataFrame:
+def held_out_errors(train: DataFrame, blocks: int = 2, mean_model: str = "gbt_mean") -> DataFrame:
     """Training rows with ``sq_error``, the squared error of a model that has not seen their days.
 
     The days are cut into ``blocks`` equal spans, and each span is predicted by a model
@@ -135,8 +135,10 @@ def held_out_errors(train: DataFrame, blocks: int = 3, mean_model: str = "gbt_me
 def uncertainty_scores(train: DataFrame, score: DataFrame) -> DataFrame:
     """Score rows with ``mean``, from a model of all training rows, and ``sigma``, from a
     second model of the squared errors on held-out days."""
-    mean_model = pooled.fit(train, "gbt_mean", checkpoint=False)
-    spread_model = pooled.fit(held_out_errors(train), "gbt_spread", target="sq_error")
+    with ThreadPoolExecutor(max_workers=1) as pool:  # beside the fits on held-out days
+        fitting = pool.submit(pooled.fit, train, "gbt_mean", checkpoint=False)
+        spread_model = pooled.fit(held_out_errors(train), "gbt_spread", target="sq_error")
+    mean_model = fitting.result()
     mean = pooled.predict(mean_model, score, "gbt_mean").withColumnRenamed("predicted", "mean")
     spread = pooled.predict(spread_model, mean, "gbt_spread")
     return spread.withColumn("sigma", F.sqrt(F.greatest(F.col("predicted"), F.lit(0.0)))).drop("predicted")
