@@ -188,3 +188,13 @@ def test_models_are_compared_on_the_same_days(spark, tmp_path):
     assert learned.feature == "index_d1"
     assert spark.read.parquet(f"{tmp_path}/metrics").count() == 18
     assert spark.read.parquet(f"{tmp_path}/predictions").count() == 33
+
+
+def test_seasonal_filter_equals_the_recursion_day_by_day():
+    rng = np.random.default_rng(2)
+    x, factor = rng.normal(size=(2, 3, 50)), np.array([0.9, -0.4]).reshape(2, 1, 1)
+    for lag in (1, 7):
+        want = x.copy()
+        for t in range(lag, 50):
+            want[..., t] += factor[..., 0] * want[..., t - lag]
+        assert per_series._recursion(x.copy(), factor, lag) == pytest.approx(want)
