@@ -198,3 +198,29 @@ def test_seasonal_filter_equals_the_recursion_day_by_day():
         for t in range(lag, 50):
             want[..., t] += factor[..., 0] * want[..., t - lag]
         assert per_series._recursion(x.copy(), factor, lag) == pytest.approx(want)
+
+
+@pytest.mark.parametrize("name", ["gbt_weighted", "gbt_default"])
+def test_trees_learn_the_same_from_like_rows_put_together(spark, name):
+    # Made-up rows: few different inputs, many rows with noise
+    rng = np.random.default_rng(6)
+    n = 3000
+    pdf = pd.DataFrame({"sku": np.arange(n) % 2, "a": rng.integers(0, 8, n).astype(float), "b": rng.integers(0, 3, n).astype(float), "c": 1.0})
+    pdf["target_4"] = (20 + 5 * pdf.a + 11 * (pdf.b == 1) + rng.normal(scale=2, size=n)).round().astype("int64")
+    pdf["weight"] = rng.integers(1, 9, n).astype(float)
+    train = spark.createDataFrame(pdf)
+    few = pooled.like_rows(train.withColumn("_label", F.col("target_4").cast("double")), INPUTS)
+    assert few.count() == 24 and few.agg(F.sum("weight")).first()[0] == pytest.approx(pdf.weight.sum())
+    found = []
+    for above in (n, 0):
+        model = pooled.fit(train, name, inputs=INPUTS, checkpoint=False, group_above=above)
+        found.append(model.predict(train.select(*INPUTS, "sku").distinct()).orderBy("sku", *INPUTS).toPandas()["predicted"].to_numpy())
+    assert len(found[0]) == 48 and found[1] == pytest.approx(found[0], rel=1e-6)
+
+
+def test_leaves_keep_their_least_number_of_training_rows(spark):
+    # Made-up rows: 8 rows differ from the others, too few for a leaf of their own
+    rows = [(0, float(k < 8), 100 if k < 8 else 10) for k in range(400)]
+    train = spark.createDataFrame(rows, "sku long, a double, target_4 long")
+    model = pooled.fit(train, "gbt", inputs=["a"], checkpoint=False, group_above=0)
+    assert {round(r.predicted, 6) for r in model.predict(train).collect()} == {11.8}
