@@ -224,3 +224,10 @@ def test_leaves_keep_their_least_number_of_training_rows(spark):
     train = spark.createDataFrame(rows, "sku long, a double, target_4 long")
     model = pooled.fit(train, "gbt", inputs=["a"], checkpoint=False, group_above=0)
     assert {round(r.predicted, 6) for r in model.predict(train).collect()} == {11.8}
+
+
+def test_partitions_grow_with_the_rows(spark):
+    from pricecraft.session import partitions_for, task_slots
+
+    assert partitions_for(spark, 10) == task_slots(spark)
+    assert partitions_for(spark, 500_000_001) == 1001
