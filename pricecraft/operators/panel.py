@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricecraft.session import partitions_for
+
 LINE_MEASURES = ("credit_units", "cash_units", "credit_amount", "cash_amount")
 FILLED_PRICES = ("credit_price", "cash_price")
 
@@ -25,15 +27,19 @@ def day_bounds(cells: DataFrame) -> tuple[F.Column, F.Column]:
     return bounds.select("lo").scalar(), bounds.select("hi").scalar()
 
 
-def fill_in_order(rows: DataFrame, series: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def fill_in_order(rows: DataFrame, series: Sequence[str], columns: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Fill nulls of ``columns`` with the last earlier value, else the first later
     one, in (ds, file_name, line_no) order within each ``series`` key.
 
-    Rows without a file (generated cells) sort first within their day.
+    Rows without a file (generated cells) sort first within their day.  ``partitions``, if
+    given, is the number of parts in which the rows are sorted; with more rows it should be
+    larger, as each part is sorted in the memory of one task.
     """
     series = list(series)
     rows = rows.withColumn("_file", F.coalesce(F.col("file_name"), F.lit("")))
     block = [*series, "ds", "_file"]
+    if partitions:
+        rows = rows.repartition(partitions, *block)
     inner = Window.partitionBy(*block).orderBy(F.col("line_no").asc_nulls_first())
     running = inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = rows.withColumns({f"_run_{c}": F.last(c, True).over(running) for c in columns})
@@ -67,13 +73,14 @@ def dense_panel(lines: DataFrame, products: DataFrame, cohorts: Sequence[str] |
     # Cells holding a line, one row each (bounded by products x cohorts x days),
     # stored once: the day range, the product list and the empty cells all come
     # from it, so the lines themselves are read only here and for the panel rows.
-    occupied = lines.select(*series, "ds").distinct().checkpoint(eager=True)
+    occupied = lines.groupBy(*series, "ds").agg(F.count("*").alias("lines")).checkpoint(eager=True)
     lo, hi = day_bounds(occupied)
     skus = occupied.select("sku").distinct()
     grid = skus.select("sku", F.explode(F.sequence(lo, hi)).alias("ds"))
     if cohorts:
         grid = grid.select("sku", F.explode(F.array(*[F.lit(c) for c in cohorts])).alias("cohort"), "ds")
     empty = grid.join(occupied, [*series, "ds"], "left_anti")
+    size = (occupied.agg(F.sum("lines")).first()[0] or 0) + grid.count()  # at least the panel's rows
     keep = [*series, "ds", "file_name", "line_no", *LINE_MEASURES, *FILLED_PRICES]
     empty_rows = empty.select(
         *series,
@@ -84,7 +91,7 @@ def dense_panel(lines: DataFrame, products: DataFrame, cohorts: Sequence[str] |
         *[F.lit(None).cast("double").alias(c) for c in FILLED_PRICES],
     )
     rows = lines.select(*keep).unionByName(empty_rows)
-    filled = fill_in_order(rows, series, FILLED_PRICES)
+    filled = fill_in_order(rows, series, FILLED_PRICES, partitions_for(lines.sparkSession, size))
     attrs = products.select("sku", "model", "brand")
     panel = filled.join(attrs, "sku", "left")
     if keep_unsold:

@@ -57,3 +57,13 @@ def test_spread_starts_at_first_row_meeting_condition(spark):
     assert _rows(got) == _rows(_by_join(daily, start))
     firsts = {r.sku: r.first for r in got.groupBy("sku").agg(F.min("ds").alias("first")).collect()}
     assert firsts[3] == dt.date(2024, 7, 6) and firsts[4] == END
+
+
+def test_panel_prices_are_sorted_in_as_many_parts_as_asked_for(spark):
+    from pricecraft.operators.panel import fill_in_order
+
+    rows = [(1, dt.date(2024, 7, d), "f", d, 5.0 if d == 2 else None) for d in range(1, 5)]  # made-up lines
+    lines = spark.createDataFrame(rows, "sku long, ds date, file_name string, line_no long, price double")
+    filled = fill_in_order(lines, ["sku"], ["price"], partitions=23)
+    assert [r.price for r in filled.collect()] == [5.0] * 4
+    assert "REPARTITION_BY_NUM, " in (plan := filled._jdf.queryExecution().toString()) and ", 23)" in plan
