@@ -231,3 +231,17 @@ def test_partitions_grow_with_the_rows(spark):
 
     assert partitions_for(spark, 10) == task_slots(spark)
     assert partitions_for(spark, 500_000_001) == 1001
+
+
+def test_tree_fits_pass_over_one_partition_a_core(spark, monkeypatch):
+    seen = []
+    fit = pooled.GBTRegressor.fit
+    monkeypatch.setattr(pooled.GBTRegressor, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    train = spark.createDataFrame([(0, float(k % 9), k % 5) for k in range(90)], "sku long, a double, target_4 long")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        pooled.fit(train, "gbt_default", inputs=["a"], checkpoint=False, group_above=0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert seen == [spark.sparkContext.defaultParallelism]
