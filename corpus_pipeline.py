@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecraft.llm.byte_bpe import decode_ids, encode_text
+from pricecraft.llm.byte_bpe import encode_and_decode
 from pricecraft.llm.decontamination import is_contaminated, mark_passages
 from pricecraft.llm.language import UNDETERMINED, fit_languages, predict_language, training_rows, vocabulary
 from pricecraft.llm.near_dedup import near_duplicate_classes
@@ -69,9 +69,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, as little-endian 32-bit numbers, checked by decoding them."""
     prepare(spark)
-    ids = docs.select("doc_id", "lang", "text", encode_text(F.col("text")).alias("ids"))
-    whole = F.decode(decode_ids(F.col("ids")), "UTF-8") == F.coalesce("text", F.lit(""))
-    return ids.select(
+    coded = docs.select("doc_id", "lang", "text", encode_and_decode(F.col("text")).alias("_coded"))
+    whole = F.decode("decoded", "UTF-8") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "lang", "text", "_coded.*").select(
         "doc_id", "lang", F.expr("octet_length(ids) div 4").alias("n_tokens"), "ids", whole.alias("round_trip")
     )
 

@@ -141,6 +141,23 @@ def decode_ids(ids: Column, path: str | None = None) -> Column:
     return decode(ids)
 
 
+def encode_and_decode(text: Column, path: str | None = None) -> Column:
+    """Struct of the token ids of a text and of the bytes that they stand for.
+
+    One Python worker a task does both, with one rank table; :func:`encode_text` followed
+    by :func:`decode_ids` keeps two at work.
+    """
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = Coder(read_ranks(path))
+        for texts in batches:
+            ids = texts.map(lambda t: coder.encode(t or ""))
+            yield pd.DataFrame({"ids": ids, "decoded": ids.map(coder.decode)})
+
+    return code(text)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     docs = corpus_table(spark, data_dir, "documents")
@@ -148,9 +165,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame) -> DataFrame:
-    ids = docs.select("doc_id", encode_text(F.col("text")).alias("ids"))
-    both = ids.select("doc_id", "ids", decode_ids(F.col("ids")).alias("decoded"))
-    return both.select(
+    coded = docs.select("doc_id", encode_and_decode(F.col("text")).alias("_coded"))
+    return coded.select("doc_id", "_coded.*").select(
         "doc_id",
         F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

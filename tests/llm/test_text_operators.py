@@ -87,6 +87,16 @@ def test_bpe_equals_the_public_library(spark, documents, odd_docs):
     assert found[6]["decoded_sha256"] == hashlib.sha256(ODD_TEXTS[6].encode()).hexdigest()
 
 
+def test_texts_are_encoded_and_decoded_by_one_worker_a_task(spark, odd_docs):
+    tokens = corpus_pipeline.encode_documents(spark, odd_docs, "")
+    for coded in (tokens, byte_bpe.token_digests(odd_docs)):
+        assert coded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    coder = byte_bpe.Coder(byte_bpe.read_ranks())
+    found = {r["doc_id"]: r for r in tokens.collect()}
+    assert {k: bytes(r["ids"]) for k, r in found.items()} == {k: coder.encode(t or "") for k, t in enumerate(ODD_TEXTS)}
+    assert all(r["round_trip"] and r["n_tokens"] == len(r["ids"]) // 4 for r in found.values())
+
+
 def test_repeated_bytes_equal_brute_force(spark, documents, odd_docs):
     texts = documents.select("doc_id", "text").unionByName(odd_docs.selectExpr("doc_id + 100000 as doc_id", "text"))
     found = {r["doc_id"]: r for r in repeated_bytes.remove_repeats(texts).collect()}
