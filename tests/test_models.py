@@ -245,3 +245,26 @@ def test_tree_fits_pass_over_one_partition_a_core(spark, monkeypatch):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert seen == [spark.sparkContext.defaultParallelism]
+
+
+@pytest.mark.parametrize("name", ["gbt_weighted", "gbt_default"])
+def test_models_of_several_parts_share_one_grouping(spark, monkeypatch, name):
+    # Made-up rows: demand doubles on later days, which the first part does not hold
+    rng = np.random.default_rng(8)
+    n = 2000
+    pdf = pd.DataFrame({"sku": np.arange(n) % 3, "day": np.arange(n) // 500, "a": rng.integers(0, 6, n).astype(float), "b": 1.0, "c": 2.0})
+    pdf["target_3"] = ((10 + 4 * pdf.a) * (1 + (pdf.day == 3))).astype("int64")
+    pdf["target_4"] = pdf.target_3 + 7
+    pdf["weight"] = rng.integers(1, 9, n).astype(float)
+    rows = spark.createDataFrame(pdf)
+    sets = [pooled.TrainingSet(F.col("day") < 2, "target_3"), pooled.TrainingSet(F.col("day") < 4, "target_4")]
+    alone = [pooled.fit(rows.where(s.condition), name, s.target, INPUTS, checkpoint=False, group_above=n) for s in sets]
+    calls = []
+    group = pooled.like_rows
+    monkeypatch.setattr(pooled, "like_rows", lambda *args: calls.append(1) or group(*args))
+    together = pooled.fit_sets(rows, sets, name, INPUTS, group_above=0)
+    assert len(calls) == 1
+    asked = rows.select(*INPUTS, "sku").distinct()
+    for one, other in zip(alone, together):
+        want, got = (m.predict(asked).orderBy("sku", *INPUTS).toPandas()["predicted"].to_numpy() for m in (one, other))
+        assert len(want) == 18 and got == pytest.approx(want, rel=1e-6)
