@@ -247,6 +247,13 @@ def test_tree_fits_pass_over_one_partition_a_core(spark, monkeypatch):
     assert seen == [spark.sparkContext.defaultParallelism]
 
 
+def test_fit_partitions_hold_a_bounded_share(spark):
+    from pricecraft.session import fit_partitions
+
+    assert fit_partitions(spark, 10) == spark.sparkContext.defaultParallelism
+    assert fit_partitions(spark, 50_000_000) == 500
+
+
 @pytest.mark.parametrize("name", ["gbt_weighted", "gbt_default"])
 def test_models_of_several_parts_share_one_grouping(spark, monkeypatch, name):
     # Made-up rows: demand doubles on later days, which the first part does not hold
@@ -268,3 +275,13 @@ def test_models_of_several_parts_share_one_grouping(spark, monkeypatch, name):
     for one, other in zip(alone, together):
         want, got = (m.predict(asked).orderBy("sku", *INPUTS).toPandas()["predicted"].to_numpy() for m in (one, other))
         assert len(want) == 18 and got == pytest.approx(want, rel=1e-6)
+
+
+def test_backtest_and_uncertainty_prepare_their_rows_once(spark, sf0001, monkeypatch):
+    calls = []
+    fit_sets = pooled.fit_sets
+    monkeypatch.setattr(pooled, "fit_sets", lambda rows, sets, *args, **kw: calls.append(len(sets)) or fit_sets(rows, sets, *args, **kw))
+    f = model_jobs.frame(spark, sf0001)
+    model_jobs.walk_forward(f, model_jobs.backtest_cutoffs(dt.date(2024, 7, 24))[:2])
+    model_jobs.uncertainty_scores(training_rows(f), scoring_rows(f))
+    assert calls == [2, 3]
