@@ -57,7 +57,8 @@ def merge_batch(batch: DataFrame, line_store: str, daily_table: str) -> None:
         new = lines.join(stored, list(LINE_KEY), "left_anti")
     else:
         new = lines
-    new.write.mode("append").partitionBy("ds").parquet(line_store)
+    # a day's lines are gathered first, or every task would write a small file for every day
+    new.hint("rebalance", "ds").write.mode("append").partitionBy("ds").parquet(line_store)
     touched = spark.read.parquet(line_store).where(F.col("ds").isin(days))
     (
         daily_totals(touched)
