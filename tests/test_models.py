@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from pricecraft.config import DECISION_DATE
 from pricecraft.models import linear, per_series, pooled
 from pricecraft.models.frame import scoring_rows, training_rows
 from pricecraft.plans import model_jobs
@@ -254,6 +256,20 @@ def test_fit_partitions_hold_a_bounded_share(spark):
     assert fit_partitions(spark, 50_000_000) == 500
 
 
+def test_price_scenarios_are_made_by_as_many_tasks_as_the_frame_has(spark):
+    out = f"{spark.conf.get('spark.checkpoint.dir')}/test-{uuid.uuid4().hex[:8]}"
+    products = spark.range(1, 201).withColumnRenamed("id", "sku")  # made-up products, all at the same price
+    listed = ["sku AS sheet_row", "sku AS sku_number", "'Activo' AS status", "20D AS list_price", "9D AS cash_offer_price"]
+    listed += ["10D AS credit_offer_price", "5D AS unit_cost", "0.1D AS target_margin"]
+    products.selectExpr(*listed).coalesce(1).write.parquet(f"{out}/price_list.parquet")
+    day = products.select("sku", F.lit(DECISION_DATE).alias("ds"), F.lit(10.0).alias("price"), F.lit(1000.0).alias("credit_index"))
+    f = day.withColumns({c: F.lit(1.0) for c in pooled.MODEL_INPUTS}).repartition(5, "sku").checkpoint()
+    levels = products.withColumn("_level", F.lit(1.0)).checkpoint()
+    made = model_jobs._scenarios(spark, out, f).join(levels, "sku", "left")
+    by_task = [r["count"] for r in made.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 20_000 and len(by_task) == 5
+
+
 @pytest.mark.parametrize("name", ["gbt_weighted", "gbt_default"])
 def test_models_of_several_parts_share_one_grouping(spark, monkeypatch, name):
     # Made-up rows: demand doubles on later days, which the first part does not hold
