@@ -256,6 +256,14 @@ def test_fit_partitions_hold_a_bounded_share(spark):
     assert fit_partitions(spark, 50_000_000) == 500
 
 
+def test_every_core_gets_as_many_partitions_of_a_fit(spark):
+    from pricecraft.session import fit_partitions
+
+    cores = spark.sparkContext.defaultParallelism
+    assert fit_partitions(spark, 100_000 * cores) == cores
+    assert fit_partitions(spark, 100_000 * cores + 1) == 2 * cores
+
+
 def test_price_scenarios_are_made_by_as_many_tasks_as_the_frame_has(spark):
     out = f"{spark.conf.get('spark.checkpoint.dir')}/test-{uuid.uuid4().hex[:8]}"
     products = spark.range(1, 201).withColumnRenamed("id", "sku")  # made-up products, all at the same price
